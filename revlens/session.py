@@ -71,3 +71,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+_SHIPPED_KEY = "spark.revlens.pyfile"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Jobs that run Python inside tasks (``mapInPandas``) need the package on
+    every executor. It is zipped once per session into the shared checkpoint
+    folder and added with ``addPyFile``.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    with tempfile.TemporaryDirectory() as scratch:
+        archive = shutil.make_archive(
+            os.path.join(scratch, "revlens"), "zip", os.path.dirname(package_dir), "revlens"
+        )
+        target = f"{fresh_dir(spark, 'pyfiles')}/revlens.zip"
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        dst = jvm.org.apache.hadoop.fs.Path(target)
+        dst.getFileSystem(conf).copyFromLocalFile(jvm.org.apache.hadoop.fs.Path(archive), dst)
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_KEY, target)
