@@ -63,26 +63,39 @@ def sentiment_tokens(c) -> Column:
 
 
 def sentiment_score(c, lexicon: Lexicon) -> Column:
-    """Mean clamped contribution of the polar words in the text; null text gives null."""
+    """Mean clamped contribution of the polar words in the text; null text gives null.
+
+    The token array is bound once as a lambda variable, so the tokenizing
+    regex runs once per row however often neighbours are looked up, and the
+    mean is folded in one pass over the contributions.
+    """
     polar = _literal_map(lexicon.polar)
     inten = _literal_map(lexicon.intensifiers)
     neg = _literal_map(lexicon.negators)
-    toks = sentiment_tokens(c)
-
-    def contribution(t, i):
-        prev1 = F.get(toks, i - 1)
-        prev2 = F.get(toks, i - 2)
-        inten_w = F.try_element_at(inten, prev1)
-        negated_by = F.when(inten_w.isNotNull(), prev2).otherwise(prev1)
-        w = (
-            F.try_element_at(polar, t)
-            * F.coalesce(inten_w, F.lit(1.0))
-            * F.coalesce(F.try_element_at(neg, negated_by), F.lit(1.0))
+
+    def score_tokens(toks):
+        def contribution(t, i):
+            prev1 = F.get(toks, i - 1)
+            prev2 = F.get(toks, i - 2)
+            inten_w = F.try_element_at(inten, prev1)
+            negated_by = F.when(inten_w.isNotNull(), prev2).otherwise(prev1)
+            w = (
+                F.try_element_at(polar, t)
+                * F.coalesce(inten_w, F.lit(1.0))
+                * F.coalesce(F.try_element_at(neg, negated_by), F.lit(1.0))
+            )
+            # greatest/least skip nulls, so non-polar tokens stay null explicitly.
+            return F.when(w.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), w)))
+
+        start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n"))
+        return F.aggregate(
+            F.transform(toks, contribution),
+            start,
+            lambda acc, x: F.when(x.isNull(), acc).otherwise(
+                F.struct((acc["total"] + x).alias("total"), (acc["n"] + 1).alias("n"))
+            ),
+            lambda acc: F.when(acc["n"] == 0, F.lit(0.0)).otherwise(acc["total"] / acc["n"]),
         )
-        # greatest/least skip nulls, so non-polar tokens stay null explicitly.
-        return F.when(w.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), w)))
 
-    contribs = F.filter(F.transform(toks, contribution), lambda x: x.isNotNull())
-    mean = F.aggregate(contribs, F.lit(0.0), lambda acc, x: acc + x) / F.size(contribs)
-    score = F.when(F.size(contribs) == 0, F.lit(0.0)).otherwise(mean)
-    return F.when(_col(c).isNotNull(), score)
+    scored = F.transform(F.array(sentiment_tokens(c)), score_tokens)
+    return F.when(_col(c).isNotNull(), scored[0])
