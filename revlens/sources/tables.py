@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..schema import LANDED_SCHEMA
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -19,8 +21,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def landed_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """One row per landed line of a review file, all review columns as strings."""
-    return read_table(spark, root, "landed_reviews")
+    """One row per landed line of a review file, all review columns as strings.
+
+    Columns are read by name against the fixed landed schema, so extra or
+    reordered columns in the stored files do not matter and nothing is inferred.
+    """
+    return spark.read.schema(LANDED_SCHEMA).parquet(table_path(root, "landed_reviews"))
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
