@@ -53,6 +53,32 @@ def clean_reviews(landed: DataFrame, within_file: bool = True) -> DataFrame:
     return parsed.select(*CLEANED_COLUMNS).dropDuplicates()
 
 
+def clean_reviews_for_write(landed: DataFrame, file_rows: dict, rows_per_output_file: int = 2_000_000) -> DataFrame:
+    """The cleaned rows, shuffled so that each task holds few source files.
+
+    A copy is removed within its file, so the dedup shuffle may route rows by
+    (source_file, bucket), where bucket is a hash of the row taken modulo a
+    count proportional to the file's size (``file_rows``: landed rows per
+    file). The aggregation reuses that partitioning, adding no exchange; each
+    task then writes to one or a few file partitions, and a file holding a
+    large share of all rows is spread over many tasks.
+    """
+    import math
+
+    buckets = {f: max(1, math.ceil(n / rows_per_output_file)) for f, n in file_rows.items()}
+    total = max(1, sum(buckets.values()))
+    per_file = F.create_map(*[x for f in sorted(buckets) for x in (F.lit(f), F.lit(buckets[f]))])
+    parsed = drop_missing(parse_landed(landed))
+    spread = F.coalesce(F.try_element_at(per_file, F.col("source_file")), F.lit(1))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in CLEANED_COLUMNS]), spread)
+    return (
+        parsed.withColumn("_bucket", bucket)
+        .repartition(total, "source_file", "_bucket")
+        .dropDuplicates()
+        .drop("_bucket")
+    )
+
+
 def with_row_key(cleaned: DataFrame, name: str = "row_key") -> DataFrame:
     """Add the content key of the ten cleaned columns."""
     return cleaned.withColumn(name, row_key(CLEANED_COLUMNS))

@@ -79,8 +79,20 @@ def correlation_matrix(cleaned: DataFrame, lexicon: Lexicon, measures=CORRELATIO
     is constant or fewer than two rows remain. One aggregation computes all
     pairs.
     """
-    m = with_measures(cleaned, lexicon).withColumn("verified_purchase", flag_keep_null("verified_purchase"))
-    m = m.select(*[F.col(c).cast("double").alias(c) for c in measures]).na.drop()
+    # Incomplete rows are dropped on the source columns, before the costly
+    # text measures are computed (each measure is null only when its source is).
+    sources = {
+        "helpful_votes": "helpful_votes",
+        "total_votes": "total_votes",
+        "verified_purchase": "verified_purchase",
+        "sentiment_score": "review_body",
+        "review_headline_word_count": "review_headline",
+        "review_body_word_count": "review_body",
+    }
+    nullable = [sources[c] for c in measures if c not in ("review_headline_word_count", "review_body_word_count")]
+    complete = cleaned.na.drop(subset=sorted(set(nullable)))
+    m = with_measures(complete, lexicon).withColumn("verified_purchase", flag_keep_null("verified_purchase"))
+    m = m.select(*[F.col(c).cast("double").alias(c) for c in measures])
     aggs = []
     for i, x in enumerate(measures):
         aggs.append(F.stddev_samp(x).alias(f"sd_{i}"))
