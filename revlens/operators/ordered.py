@@ -57,6 +57,9 @@ def prefix_sums(
     if not group_cols:
         df = df.withColumn("_g", F.lit(0))
         group_cols = ["_g"]
+    # The rows are read three times (bounds, bucket totals, result); a reliable
+    # checkpoint stores them once and cuts the lineage behind them.
+    df = df.checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy(*group_cols).agg(
         F.percentile_approx(order_col, probs, accuracy).alias("_bounds")
@@ -93,7 +96,7 @@ def prefix_max(
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over rows with a strictly smaller
     ``order_col`` (null if none). Rows must be distinct per order value."""
-    df = df.withColumn("_g", F.lit(0))
+    df = df.withColumn("_g", F.lit(0)).checkpoint(eager=True)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.groupBy("_g").agg(F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
     d = join_small(df, bounds, ["_g"])

@@ -63,17 +63,24 @@ def merge_review_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def duplicate_review_ids(landed: DataFrame) -> DataFrame:
     """Review ids carried by more than one landed row: how often, in how many
-    files, in how many distinct versions and over what landing time."""
+    files, in how many distinct versions and over what landing time.
+
+    Identical rows are first collapsed with their count (pre-aggregated before
+    the shuffle); the per-id figures then come from the much smaller table of
+    distinct versions.
+    """
     all_cols = REVIEW_COLUMNS + ["source_file", "landed_at"]
-    # A struct is never null, and distinct structs compare nulls as equal.
-    version = F.struct(*[F.col(c) for c in all_cols])
-    return (
+    versions = (
         landed.where(F.col("review_id").isNotNull())
-        .groupBy("review_id")
+        .groupBy(*all_cols)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return (
+        versions.groupBy("review_id")
         .agg(
-            F.count(F.lit(1)).alias("row_count"),
+            F.sum("_n").alias("row_count"),
             F.count_distinct("source_file").alias("file_count"),
-            F.count_distinct(version).alias("distinct_versions"),
+            F.count(F.lit(1)).alias("distinct_versions"),
             F.min("landed_at").alias("first_landed_at"),
             F.max("landed_at").alias("last_landed_at"),
         )

@@ -34,3 +34,21 @@ def listed_files_only(landed: DataFrame, manifest: DataFrame) -> DataFrame:
     """Landed rows of files the manifest lists; rows of unlisted files are not read on."""
     names = manifest.select(F.col("file_name").alias("source_file")).distinct()
     return join_small(landed, names, "source_file", "left_semi")
+
+
+def read_manifest_json(spark, path: str) -> DataFrame:
+    """A manifest stored as a JSON array of file names, as (position, file_name)
+    with 1-based positions. The manifest is one small document."""
+    doc = spark.read.text(path, wholetext=True)
+    return doc.select(
+        F.posexplode(F.from_json("value", "array<string>")).alias("pos", "file_name")
+    ).select((F.col("pos") + 1).cast("int").alias("position"), "file_name")
+
+
+def listed_paths(spark, folder: str, manifest: DataFrame) -> list[str]:
+    """Paths under ``folder`` of the files the manifest lists that exist there;
+    one name per listed file, so the list is as long as the manifest."""
+    from .tsv import list_data_files
+
+    names = {r[0] for r in manifest.select("file_name").distinct().collect()}
+    return [p for p in list_data_files(spark, folder) if p.rsplit("/", 1)[-1] in names]
