@@ -166,3 +166,17 @@ def test_known_hash_buckets(spark):
     )
     got = {r.row_key: r.bucket for r in features.hashed_term_counts(df).where("field = 'body'").collect()}
     assert got == words
+
+
+def test_version_merge_is_order_independent(spark, odd):
+    from revlens.operators import versions
+
+    landed = spark.read.parquet(f"{odd}/landed_reviews.parquet")
+    early = landed.where(F.col("landed_at") < F.lit("2012-01-01").cast("timestamp"))
+    late = landed.where(~(F.col("landed_at") < F.lit("2012-01-01").cast("timestamp")))
+    empty = versions.latest_review_versions(landed.limit(0))
+    one_shot = versions.latest_review_versions(landed)
+    forward = versions.merge_review_versions(versions.merge_review_versions(empty, early), late)
+    backward = versions.merge_review_versions(versions.merge_review_versions(empty, late), early)
+    rows = lambda df: sorted((tuple(r) for r in df.select(*one_shot.columns).collect()), key=repr)
+    assert rows(forward) == rows(one_shot) == rows(backward)
