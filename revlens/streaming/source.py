@@ -30,3 +30,16 @@ def run_until_caught_up(writer, checkpoint: str):
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep large streaming state (dedup keys) in RocksDB instead of executor heap,
+    unless the session already chose a provider."""
+    current = spark.conf.get(_STATE_PROVIDER_KEY, _DEFAULT_PROVIDER)
+    if current == _DEFAULT_PROVIDER:
+        spark.conf.set(_STATE_PROVIDER_KEY, _ROCKSDB_PROVIDER)
