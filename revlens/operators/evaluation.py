@@ -238,3 +238,17 @@ def audit_logged_labels(log: DataFrame, landed: DataFrame) -> DataFrame:
         .where(F.col("problem").isNotNull())
         .select("run_id", "review_id", "source_file", "scored_at", "label", "score", "problem")
     )
+
+
+def score_drift(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Per scoring run and calendar week of ``scored_at`` (weeks start on Monday):
+    rows, mean score, share predicted favourable, share labelled favourable and
+    accuracy, to see whether a classifier's behaviour moves over time."""
+    p = with_prediction(scored, threshold)
+    return p.groupBy("run_id", F.to_date(F.date_trunc("week", "scored_at")).alias("week")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("score").alias("mean_score"),
+        F.avg("prediction").alias("predicted_positive_share"),
+        F.avg((F.col("label") == 1.0).cast("double")).alias("label_positive_share"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+    )

@@ -6,6 +6,10 @@ work first: running totals are computed inside quantile buckets of the order
 key and shifted by the totals of earlier buckets; top-k lists are cut within
 hash buckets before the final ranking, so the last step sees at most
 ``spread * k`` rows per group.
+
+``join_small`` and the running-total helpers run small preparatory jobs when
+called (the small side is materialised, the ordered rows are checkpointed),
+so the returned plan reads stored, bounded inputs.
 """
 
 from __future__ import annotations

@@ -51,3 +51,9 @@ def audit_logged_labels(spark: SparkSession, root: str, dest: str | None = None)
     flagged = ops.audit_logged_labels(tables.prediction_log(spark, root), tables.landed_reviews(spark, root))
     write_table(flagged, dest)
     return spark.read.parquet(dest)
+
+
+def score_drift_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly mean score, predicted and labelled favourable shares and accuracy
+    of each scoring run."""
+    return ops.score_drift(_scored(spark, root))

@@ -98,3 +98,11 @@ FROM p LEFT JOIN f ON p.review_id = f.review_id AND p.source_file = f.source_fil
 WHERE f.n IS NULL OR f.rated = 0
    OR NOT coalesce(CASE WHEN p.label = 1 THEN f.any_pos ELSE f.any_neg END, false)
 """
+
+SCORE_DRIFT_BY_RUN = f"""
+SELECT run_id, CAST(date_trunc('week', scored_at) AS DATE) AS week, count(*) AS rows, avg(score) AS mean_score,
+  avg(CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END) AS predicted_positive_share,
+  avg(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS label_positive_share,
+  avg(CASE WHEN (CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END) = label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM ({SCORED}) s GROUP BY ALL
+"""

@@ -54,3 +54,23 @@ def test_frequent_tokens_are_exact_counts(spark):
             counts[t] = counts.get(t, 0) + 1
     got = {r.token: r.est_reviews for r in features.approx_frequent_tokens(spark, root).collect()}
     assert got == {t: c for t, c in counts.items() if c >= 0.01 * n}
+
+
+def test_ingest_latency_meets_rank_bounds(spark):
+    from revlens.functions.parse import to_date_strict
+
+    root = data_root("sf0.01")
+    landed = spark.read.parquet(f"{root}/landed_reviews.parquet")
+    lag = F.datediff(F.to_date("landed_at"), to_date_strict("review_date"))
+    lags = {}
+    for r in landed.select("source_file", lag.alias("d")).where("d is not null").collect():
+        lags.setdefault(r.source_file, []).append(r.d)
+    for r in profiling.review_ingest_latency(spark, root).collect():
+        values = lags[r.source_file]
+        n = len(values)
+        assert r.reviews == n and r.max_lag_days == max(values)
+        assert r.late_share == sum(v > 30 for v in values) / n
+        for q, v in ((0.5, r.median_lag_days), (0.95, r.p95_lag_days)):
+            assert v in values
+            assert sum(x < v for x in values) <= (q + 0.01) * n
+            assert sum(x <= v for x in values) >= (q - 0.01) * n
