@@ -209,3 +209,8 @@ def body_length_quantiles(cleaned: DataFrame, accuracy: int = 10_000) -> DataFra
             F.col("_q")[2].cast("int").alias("p99"),
         )
     )
+
+
+def preview_rows(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
+    """The first ``n`` rows, in ``order_by`` order when given so the preview repeats."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)

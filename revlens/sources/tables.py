@@ -47,3 +47,24 @@ def sentiment_lexicon(spark: SparkSession, root: str) -> DataFrame:
 
 def prediction_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "prediction_log")
+
+
+def scan_prefix(spark: SparkSession, root: str, glob: str = "*", fmt: str = "parquet", **options) -> DataFrame:
+    """Every file under ``root`` (recursively) whose name matches ``glob``, read
+    with format ``fmt``; each row carries ``source_file``, its file's name."""
+    from pyspark.sql import functions as F
+
+    reader = spark.read.format(fmt).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    df = reader.load(root)
+    return df.withColumn("source_file", F.col("_metadata.file_name"))
+
+
+def union_sources(dfs) -> DataFrame:
+    """Bag union of tables by column name; copies in different sources survive."""
+    dfs = list(dfs)
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

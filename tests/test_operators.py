@@ -180,3 +180,48 @@ def test_version_merge_is_order_independent(spark, odd):
     backward = versions.merge_review_versions(versions.merge_review_versions(empty, late), early)
     rows = lambda df: sorted((tuple(r) for r in df.select(*one_shot.columns).collect()), key=repr)
     assert rows(forward) == rows(one_shot) == rows(backward)
+
+
+def test_scan_union_shape_and_preview(spark):
+    import os
+    import tempfile
+
+    from revlens.sources import tables
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string").coalesce(1).write.parquet(os.path.join(folder, "x"))
+    spark.createDataFrame([(3, "c")], "id int, v string").coalesce(1).write.parquet(os.path.join(folder, "y"))
+    scanned = tables.scan_prefix(spark, folder, glob="*.parquet")
+    assert scanned.count() == 3 and scanned.select("source_file").distinct().count() == 2
+    both = tables.union_sources([scanned.select("id"), scanned.select("id")])
+    assert both.count() == 6
+    shape = {r.source_file: (r.rows, r.columns) for r in profile.profile_shape(scanned).collect()}
+    assert sorted(v[0] for v in shape.values()) == [1, 2]
+    assert all(v[1] == ["id", "v", "source_file"] for v in shape.values())
+    first = reports.preview_rows(scanned, 2, [F.desc("id")]).collect()
+    assert [r.id for r in first] == [3, 2]
+
+
+def test_late_flags_split_equal_landing_times_across_batches(spark):
+    import datetime as dt
+
+    from revlens.streaming.late import flag_late_batch
+
+    def batch(rows):
+        return spark.createDataFrame(
+            [(f"R{i}", d, dt.datetime(2020, 1, 1, 0, 0, ts)) for i, (ts, d) in rows],
+            "review_id string, review_date string, landed_at timestamp",
+        ).withColumn("source_file", F.lit("f.tsv"))
+
+    first = [(0, (1, "2015-06-01")), (1, (2, "2015-09-01"))]
+    # Lands at the same instant as the last row of the first batch: that row is
+    # not earlier, so it must not make this one late.
+    second = [(2, (2, "2015-06-15")), (3, (3, "2015-07-01")), (4, (3, None))]
+    late1, state = flag_late_batch(batch(first), {})
+    late2, _ = flag_late_batch(batch(second), state)
+    assert late1.count() == 0
+    got = {(r.review_id, r.lag_days) for r in late2.collect()}
+    assert got == {("R3", 62)}
+
+    together, _ = flag_late_batch(batch(first + second), {})
+    assert {(r.review_id, r.lag_days) for r in together.collect()} == got
