@@ -99,3 +99,10 @@ def sentiment_score(c, lexicon: Lexicon) -> Column:
 
     scored = F.transform(F.array(sentiment_tokens(c)), score_tokens)
     return F.when(_col(c).isNotNull(), scored[0])
+
+
+def polar_term_count(c, lexicon: Lexicon) -> Column:
+    """Number of polar lexicon terms among the text's tokens; null text gives null."""
+    polar = _literal_map(lexicon.polar)
+    hits = F.filter(sentiment_tokens(c), lambda t: F.try_element_at(polar, t).isNotNull())
+    return F.when(_col(c).isNotNull(), F.size(hits))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import row_key
-from ..functions.parse import flag_strict, is_digits, to_date_strict, to_int, to_number
+from ..functions.parse import is_digits, to_date_strict, to_int, to_number
 from ..functions.text import WORD, has_non_ascii, only_non_ascii, strip_non_ascii
 from ..schema import CLEANED_COLUMNS
 

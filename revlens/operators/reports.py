@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import flag_keep_null
-from ..functions.sentiment import Lexicon, sentiment_score
+from ..functions.sentiment import Lexicon, polar_term_count, sentiment_score
 from ..functions.text import word_count
 
 
@@ -214,3 +214,19 @@ def body_length_quantiles(cleaned: DataFrame, accuracy: int = 10_000) -> DataFra
 def preview_rows(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
     """The first ``n`` rows, in ``order_by`` order when given so the preview repeats."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def lexicon_coverage_by_file(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per source file: cleaned reviews, those whose body holds at least one polar
+    lexicon term, their share, and the mean number of polar terms per body."""
+    hits = polar_term_count("review_body", lexicon)
+    return (
+        cleaned.select("source_file", hits.alias("_hits"))
+        .groupBy("source_file")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            F.count_if(F.col("_hits") > 0).alias("covered_reviews"),
+            F.avg((F.col("_hits") > 0).cast("double")).alias("coverage_share"),
+            F.avg("_hits").alias("mean_polar_terms"),
+        )
+    )

@@ -5,7 +5,6 @@ confusion matrix and ROC curve of each logged scoring run."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import evaluation, reports
 from ..session import fresh_dir

@@ -65,3 +65,8 @@ def review_length_by_category(spark: SparkSession, root: str) -> DataFrame:
 def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of body words per star rating."""
     return ops.body_length_quantiles(cleaned_reviews(spark, root))
+
+
+def lexicon_coverage_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """How many cleaned review bodies of each file the sentiment lexicon reaches."""
+    return ops.lexicon_coverage_by_file(cleaned_reviews(spark, root), lexicon(spark, root))

@@ -56,3 +56,15 @@ SELECT product_category, count(*) AS reviews, min({words('review_body')}) AS min
   max({words('review_body')}) AS max_body_words, avg({words('review_body')}) AS avg_body_words
 FROM ({CLEANED_REVIEWS}) c GROUP BY product_category
 """
+
+LEXICON_COVERAGE_BY_FILE = f"""
+WITH lex AS (SELECT list(term) FILTER (WHERE kind = 'polar') AS pt FROM sentiment_lexicon),
+h AS (
+  SELECT source_file, len(list_filter(regexp_extract_all(lower(review_body), '[a-z]+(?:''[a-z]+)?|[.!?,;]'),
+                                      lambda x: list_position(pt, x) IS NOT NULL)) AS hits
+  FROM ({CLEANED_REVIEWS}) c, lex
+)
+SELECT source_file, count(*) AS reviews, count(*) FILTER (WHERE hits > 0) AS covered_reviews,
+  avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS coverage_share, avg(hits) AS mean_polar_terms
+FROM h GROUP BY source_file
+"""
