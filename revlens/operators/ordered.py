@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest helper table that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def scalar(df: DataFrame):
@@ -68,7 +68,7 @@ def prefix_sums(
     bounds = df.groupBy(*group_cols).agg(
         F.percentile_approx(order_col, probs, accuracy).alias("_bounds")
     )
-    d = join_small(df, bounds, group_cols, max_rows=max(1, MAX_BROADCAST_ROWS // buckets))
+    d = join_small(df, bounds, group_cols, max_rows=max(1, 10 * MAX_BROADCAST_ROWS // buckets))
     d = d.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))).drop("_bounds")
     totals = d.groupBy(*group_cols, "_bucket").agg(*[F.sum(v).alias(v) for v in value_cols])
     w_buckets = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -121,7 +121,7 @@ def top_k(
     order_by: list[Column],
     partition_by=(),
     spread_key: str | None = None,
-    spread: int = 64,
+    spread: int = 1024,
     rank_col: str = "rank",
 ) -> DataFrame:
     """The first ``k`` rows per partition group in ``order_by`` order, ranked 1..k.
