@@ -62,7 +62,7 @@ def test_sentiment_examples(spark):
 
 
 def python_sentiment(textv, lex):
-    """Straightforward per-token scoring, the reference for the Spark expression."""
+    """Straightforward per-token scoring that the Spark expression must agree with."""
     if textv is None:
         return None
     toks = re.findall(r"[a-z]+(?:'[a-z]+)?|[.!?,;]", textv.lower())
