@@ -116,3 +116,40 @@ def test_saved_model_scores_identically_after_reload(spark, small, trained):
     assert a == b
     streamed = streams.stream_score_new_reviews(spark, small)
     assert sorted((r.row_key, r.source_file, r.probability) for r in streamed.collect()) == a
+
+
+def test_unpenalized_fit_has_zero_loss_gradient(spark):
+    import random
+
+    import numpy as np
+    from pyspark.ml.linalg import Vectors
+
+    from revlens.operators.model import classifier
+
+    rng = random.Random(1)
+    rows = []
+    for _ in range(400):
+        x = [rng.gauss(0, 1), rng.gauss(0, 2), float(rng.random() < 0.3)]
+        p = 1 / (1 + math.exp(-(0.5 + 1.2 * x[0] - 0.4 * x[1] + 0.8 * x[2])))
+        rows.append((Vectors.dense(x), float(rng.random() < p)))
+    df = spark.createDataFrame(rows, ["features", "label"])
+    m = classifier().fit(df)
+    X = np.array([r[0].toArray() for r in rows])
+    y = np.array([r[1] for r in rows])
+    w, b = m.coefficients.toArray(), m.intercept
+    p = 1 / (1 + np.exp(-(X @ w + b)))
+    grad = np.concatenate([X.T @ (p - y), [np.sum(p - y)]]) / len(y)
+    assert np.max(np.abs(grad)) < 1e-4
+
+
+def test_grid_search_facts(spark, small):
+    grid = {(r.reg_param, r.elastic_net_param): r for r in modeling.tune_review_classifier(spark, small).collect()}
+    assert len(grid) == 12
+    assert sum(r.is_best for r in grid.values()) == 1
+    for reg in (0.6, 0.8, 1.0):
+        assert grid[(reg, 1.0)].mean_auc == 0.5
+    best = max(grid.values(), key=lambda r: (r.mean_auc, -r.reg_param, -r.elastic_net_param))
+    assert best.is_best
+    summary = modeling.best_model_summary(spark, small).first()
+    assert (summary.reg_param, summary.elastic_net_param) == (best.reg_param, best.elastic_net_param)
+    assert summary.train_auc is not None and summary.test_auc is not None
