@@ -106,3 +106,18 @@ SELECT run_id, CAST(date_trunc('week', scored_at) AS DATE) AS week, count(*) AS
   avg(CASE WHEN (CASE WHEN score > 0.5 THEN 1.0 ELSE 0.0 END) = label THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM ({SCORED}) s GROUP BY ALL
 """
+
+PREDICTION_DISAGREEMENTS = f"""
+WITH s AS ({SCORED}),
+latest AS (
+  SELECT run_id, review_id, source_file,
+         arg_max(score, (scored_at, score)) AS score
+  FROM s GROUP BY ALL
+)
+SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS shared_reviews,
+  count(*) FILTER (WHERE (a.score > 0.5) <> (b.score > 0.5)) AS disagreements,
+  (count(*) FILTER (WHERE (a.score > 0.5) <> (b.score > 0.5)))::DOUBLE / count(*) AS disagreement_share,
+  avg(abs(a.score - b.score)) AS mean_abs_score_gap
+FROM latest a JOIN latest b ON a.review_id = b.review_id AND a.source_file = b.source_file AND a.run_id < b.run_id
+GROUP BY ALL
+"""
