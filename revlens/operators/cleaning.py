@@ -124,6 +124,14 @@ def cross_file_copies(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _digits_greater(a: str, b: str):
+    """a > b for non-negative integers written in digits, of any length: without
+    leading zeros, the longer number is larger, and equal lengths compare as text."""
+    x = F.regexp_replace(F.col(a), "^0+", "")
+    y = F.regexp_replace(F.col(b), "^0+", "")
+    return (F.length(x) > F.length(y)) | ((F.length(x) == F.length(y)) & (x > y))
+
+
 # Validation rules, in the order their codes are reported.
 RULE_CODES = ["rating", "date", "votes", "helpful_gt_total", "flag", "body"]
 
@@ -137,9 +145,7 @@ def invalid_review_reasons(landed: DataFrame) -> DataFrame:
         "rating": ~F.coalesce(rating.between(1.0, 5.0), F.lit(False)),
         "date": to_date_strict("review_date").isNull(),
         "votes": ~(helpful_ok & total_ok),
-        "helpful_gt_total": helpful_ok
-        & total_ok
-        & (F.col("helpful_votes").cast("decimal(38,0)") > F.col("total_votes").cast("decimal(38,0)")),
+        "helpful_gt_total": helpful_ok & total_ok & _digits_greater("helpful_votes", "total_votes"),
         "flag": ~(F.coalesce(F.col("vine").isin("Y", "N"), F.lit(False)) & F.coalesce(F.col("verified_purchase").isin("Y", "N"), F.lit(False))),
         "body": ~F.coalesce(F.col("review_body").rlike(WORD), F.lit(False)),
     }

@@ -225,3 +225,19 @@ def test_late_flags_split_equal_landing_times_across_batches(spark):
 
     together, _ = flag_late_batch(batch(first + second), {})
     assert {(r.review_id, r.lag_days) for r in together.collect()} == got
+
+
+def test_vote_rules_compare_digit_strings_of_any_length(spark):
+    from revlens.operators.cleaning import invalid_review_reasons
+    from revlens.schema import REVIEW_COLUMNS
+
+    base = {c: None for c in REVIEW_COLUMNS}
+    base.update(star_rating="5", review_date="2015-01-01", vine="N", verified_purchase="Y", review_body="fine")
+    votes = [("3", "10"), ("10", "3"), ("007", "7"), ("8", "0009"), ("9" * 45, "1" + "0" * 44), ("N/A", "2")]
+    rows = []
+    for h, t in votes:
+        r = dict(base, helpful_votes=h, total_votes=t)
+        rows.append(tuple(r[c] for c in REVIEW_COLUMNS) + ("f.tsv",))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in REVIEW_COLUMNS) + ", source_file string")
+    got = [r.reasons for r in invalid_review_reasons(df).collect()]
+    assert got == [[], ["helpful_gt_total"], [], [], ["helpful_gt_total"], ["votes"]]
