@@ -30,34 +30,34 @@ def with_measures(cleaned: DataFrame, lexicon: Lexicon | None = None) -> DataFra
     return cleaned.withColumns(cols)
 
 
-def avg_words_by_rating(cleaned: DataFrame) -> DataFrame:
-    """Mean body word count at each star rating, ascending by rating."""
+def avg_words_by_rating(cleaned: DataFrame, words=None) -> DataFrame:
+    """Mean body word count at each star rating, ascending by rating.
+
+    ``words`` may name a precomputed body word-count column."""
+    value = F.col(words) if words else word_count("review_body")
     return (
         cleaned.groupBy("star_rating")
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.avg(word_count("review_body")).alias("avg_body_words"),
-        )
+        .agg(F.count(F.lit(1)).alias("reviews"), F.avg(value).alias("avg_body_words"))
         .orderBy("star_rating")
     )
 
 
-def avg_sentiment_by_rating(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Mean body sentiment at each star rating, ascending by rating."""
+def avg_sentiment_by_rating(cleaned: DataFrame, lexicon: Lexicon | None = None, score=None) -> DataFrame:
+    """Mean body sentiment at each star rating, ascending by rating.
+
+    ``score`` may name a precomputed sentiment column instead of a lexicon."""
+    value = F.col(score) if score else sentiment_score("review_body", lexicon)
     return (
         cleaned.groupBy("star_rating")
-        .agg(
-            F.count(F.lit(1)).alias("reviews"),
-            F.avg(sentiment_score("review_body", lexicon)).alias("avg_sentiment"),
-        )
+        .agg(F.count(F.lit(1)).alias("reviews"), F.avg(value).alias("avg_sentiment"))
         .orderBy("star_rating")
     )
 
 
-def word_count_distribution(cleaned: DataFrame, bin_width: int = 1) -> DataFrame:
+def word_count_distribution(cleaned: DataFrame, bin_width: int = 1, words=None) -> DataFrame:
     """Cleaned reviews per (star rating, body word count bin)."""
-    words = word_count("review_body")
-    binned = words if bin_width == 1 else (F.floor(words / bin_width) * bin_width).cast("int")
+    count = F.col(words) if words else word_count("review_body")
+    binned = count if bin_width == 1 else (F.floor(count / bin_width) * bin_width).cast("int")
     return cleaned.groupBy("star_rating", binned.alias("body_words")).agg(F.count(F.lit(1)).alias("reviews"))
 
 
@@ -72,6 +72,18 @@ CORRELATION_MEASURES = [
 ]
 
 
+def review_measures(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """One narrow row per cleaned review: rating, vote counts, verified flag
+    (1 for Y, null for null, else 0), sentiment and word counts, all numeric.
+
+    Reports that need several of these read this table instead of the text."""
+    m = with_measures(cleaned, lexicon).withColumn("verified_purchase", flag_keep_null("verified_purchase"))
+    return m.select(
+        "star_rating",
+        *[F.col(c).cast("double").alias(c) for c in CORRELATION_MEASURES],
+    )
+
+
 def correlation_matrix(cleaned: DataFrame, lexicon: Lexicon, measures=CORRELATION_MEASURES) -> DataFrame:
     """Pearson correlation of every ordered pair of measures, as (col_x, col_y, r).
 
@@ -91,8 +103,12 @@ def correlation_matrix(cleaned: DataFrame, lexicon: Lexicon, measures=CORRELATIO
     }
     nullable = [sources[c] for c in measures if c not in ("review_headline_word_count", "review_body_word_count")]
     complete = cleaned.na.drop(subset=sorted(set(nullable)))
-    m = with_measures(complete, lexicon).withColumn("verified_purchase", flag_keep_null("verified_purchase"))
-    m = m.select(*[F.col(c).cast("double").alias(c) for c in measures])
+    return correlation_from_measures(review_measures(complete, lexicon), measures)
+
+
+def correlation_from_measures(m: DataFrame, measures=CORRELATION_MEASURES) -> DataFrame:
+    """The correlation report over a table of numeric measure columns."""
+    m = m.select(*[F.col(c).cast("double").alias(c) for c in measures]).na.drop()
     aggs = []
     for i, x in enumerate(measures):
         aggs.append(F.stddev_samp(x).alias(f"sd_{i}"))

@@ -153,3 +153,30 @@ def test_grid_search_facts(spark, small):
     summary = modeling.best_model_summary(spark, small).first()
     assert (summary.reg_param, summary.elastic_net_param) == (best.reg_param, best.elastic_net_param)
     assert summary.train_auc is not None and summary.test_auc is not None
+
+
+def test_published_reports_equal_the_single_reports(spark, small):
+    from revlens.plans import evaluation as evaluation_jobs
+    from revlens.plans import publish, reports
+
+    index = {r.report: r.path for r in publish.publish_review_reports(spark, small).collect()}
+    singles = {
+        "avg_words_by_rating": reports.avg_words_by_rating,
+        "avg_sentiment_by_rating": reports.avg_sentiment_by_rating,
+        "word_count_distribution": reports.word_count_distribution,
+        "correlation_matrix": reports.correlation_matrix,
+        "confusion_matrix": evaluation_jobs.confusion_matrix,
+        "roc_curve": evaluation_jobs.roc_curve,
+    }
+
+    def rows(df):
+        out = []
+        for r in df.collect():
+            out.append(tuple(round(v, 9) if isinstance(v, float) else v for v in r))
+        return sorted(out, key=repr)
+
+    for name, job in singles.items():
+        single = job(spark, small)
+        written = spark.read.parquet(index[name]).select(*single.columns)
+        assert written.schema.simpleString() == single.schema.simpleString(), name
+        assert rows(written) == rows(single), name
