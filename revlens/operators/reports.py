@@ -78,10 +78,8 @@ def review_measures(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Reports that need several of these read this table instead of the text."""
     m = with_measures(cleaned, lexicon).withColumn("verified_purchase", flag_keep_null("verified_purchase"))
-    return m.select(
-        "star_rating",
-        *[F.col(c).cast("double").alias(c) for c in CORRELATION_MEASURES],
-    )
+    rating = ["star_rating"] if "star_rating" in cleaned.columns else []
+    return m.select(*rating, *[F.col(c).cast("double").alias(c) for c in CORRELATION_MEASURES])
 
 
 def correlation_matrix(cleaned: DataFrame, lexicon: Lexicon, measures=CORRELATION_MEASURES) -> DataFrame:
