@@ -96,7 +96,8 @@ def late_flag_writer(dest: str, state_dir: str, max_lag_days: int = 30):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = _read_state(spark, state_dir, batch_id)
-        cached = batch.persist()
+        # Only the four columns the flags need are cached, never the review text.
+        cached = batch.select("source_file", "review_id", "review_date", "landed_at").persist()
         late, new_state = flag_late_batch(cached, state, max_lag_days)
         late.write.mode("overwrite").parquet(f"{dest}/batch={batch_id:012d}")
         _write_state(spark, state_dir, batch_id, new_state)
