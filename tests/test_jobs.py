@@ -180,3 +180,17 @@ def test_published_reports_equal_the_single_reports(spark, small):
         written = spark.read.parquet(index[name]).select(*single.columns)
         assert written.schema.simpleString() == single.schema.simpleString(), name
         assert rows(written) == rows(single), name
+
+
+def test_cross_validation_folds_partition_the_training_rows(spark, small):
+    from revlens.plans import features
+
+    folds = modeling.cross_validate_classifier(spark, small).collect()
+    assigned = features.assign_cv_folds(spark, small)
+    train_rows = assigned.count()
+    per_fold = {r.fold: r[1] for r in assigned.groupBy("fold").count().collect()}
+    assert sorted(r.fold for r in folds) == [0, 1, 2]
+    for r in folds:
+        assert r.fit_rows + r.eval_rows == train_rows
+        assert r.eval_rows == per_fold[r.fold]
+        assert r.auc is None or 0.0 <= r.auc <= 1.0
