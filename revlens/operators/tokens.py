@@ -55,3 +55,27 @@ def frequent_tokens(cleaned: DataFrame, support: float = 0.01) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("est_reviews"))
         .where(F.col("est_reviews") >= F.lit(threshold))
     )
+
+
+def unmatched_frequent_tokens(cleaned: DataFrame, lexicon_terms: DataFrame, k: int = 20) -> DataFrame:
+    """Per source file, the ``k`` body words in the most reviews that are not
+    lexicon terms (any kind), ranked by review count, ties by code points.
+
+    Words are the sentiment tokenizer's (letters with an optional apostrophe
+    part); each review counts a word once. The lexicon is small and fixed, so
+    it is broadcast for the anti-join.
+    """
+    from ..functions.sentiment import sentiment_tokens
+
+    words = cleaned.select(
+        "source_file",
+        F.explode(F.array_distinct(F.filter(sentiment_tokens("review_body"), lambda t: t.rlike("^[a-z]")))).alias("token"),
+    )
+    terms = lexicon_terms.select(F.col("term").alias("token")).distinct()
+    counts = (
+        words.join(F.broadcast(terms), "token", "left_anti")
+        .groupBy("source_file", "token")
+        .agg(F.count(F.lit(1)).alias("reviews"))
+    )
+    top = top_k(counts, k, [F.desc("reviews"), F.asc("token")], partition_by=["source_file"], spread_key="token")
+    return top.select("source_file", F.col("rank").cast("int"), "token", "reviews")

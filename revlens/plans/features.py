@@ -81,3 +81,10 @@ def top_tokens_by_rating(spark: SparkSession, root: str) -> DataFrame:
 def approx_frequent_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Body tokens used by at least 1% of cleaned reviews."""
     return tokens.frequent_tokens(cleaned_reviews(spark, root))
+
+
+def unmatched_frequent_tokens_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Per file, the twenty most used body words the sentiment lexicon lacks."""
+    from ..sources import tables as source_tables
+
+    return tokens.unmatched_frequent_tokens(cleaned_reviews(spark, root), source_tables.sentiment_lexicon(spark, root))

@@ -225,3 +225,18 @@ WITH m AS (
 ), d AS (SELECT * FROM m WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _MEASURES)})
 {" UNION ALL ".join(f"SELECT '{x}' AS col_x, '{y}' AS col_y, {_corr(x, y)} AS r FROM d" for x in _MEASURES for y in _MEASURES)}
 """
+
+UNMATCHED_FREQUENT_TOKENS_BY_FILE = f"""
+WITH w AS (
+  SELECT source_file,
+    unnest(list_distinct(list_filter(regexp_extract_all(lower(review_body), '[a-z]+(?:''[a-z]+)?|[.!?,;]'),
+                                     lambda t: regexp_matches(t, '^[a-z]')))) AS token
+  FROM ({CLEANED_REVIEWS}) c
+), c AS (
+  SELECT source_file, token, count(*) AS reviews FROM w
+  WHERE token NOT IN (SELECT term FROM sentiment_lexicon) GROUP BY ALL
+)
+SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY reviews DESC, token) AS INTEGER) AS rank,
+  token, reviews
+FROM c QUALIFY rank <= 20
+"""
