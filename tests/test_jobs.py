@@ -66,6 +66,7 @@ def test_streams_survive_restarts_and_match_batch(spark, small):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     late_work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     count_work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    score_work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Files arrive two at a time; each run processes what has arrived, then stops.
     for step in range(0, 4, 2):
         for p in paths[step: step + 2]:
@@ -75,7 +76,12 @@ def test_streams_survive_restarts_and_match_batch(spark, small):
         cleaned = streams.stream_clean_landed_reviews(spark, small, source=source, work=work, max_files=1)
         late = streams.stream_late_review_flags(spark, small, source=source, work=late_work, max_files=1)
         counts = streams.stream_rating_counts_by_file(spark, small, source=source, work=count_work, max_files=1)
+        scores = streams.stream_score_new_reviews(spark, small, source=source, work=score_work, max_files=1)
     assert rows_of(cleaned) == rows_of(cleaning.cleaned_reviews(spark, small))
+    batch_scores = modeling.ops.score(modeling.saved_classifier(spark, small), modeling.model_data(spark, small))
+    key = lambda df: sorted((r.source_file, r.row_key, r.probability, r.prediction) for r in df.collect())
+    assert scores.count() == scores.select("source_file", "row_key").distinct().count()
+    assert key(scores) == key(batch_scores)
     one_batch = streams.stream_late_review_flags(spark, small)
     assert sorted(map(tuple, late.collect()), key=repr) == sorted(map(tuple, one_batch.collect()), key=repr)
     landed = spark.read.parquet(f"{small}/landed_reviews.parquet")
