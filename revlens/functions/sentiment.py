@@ -75,17 +75,15 @@ def sentiment_score(c, lexicon: Lexicon) -> Column:
 
     def score_tokens(toks):
         def contribution(t, i):
+            # Most tokens are not polar: they cost one lookup and stay null;
+            # modifier lookups run only for polar tokens.
+            p = F.try_element_at(polar, t)
             prev1 = F.get(toks, i - 1)
             prev2 = F.get(toks, i - 2)
             inten_w = F.try_element_at(inten, prev1)
             negated_by = F.when(inten_w.isNotNull(), prev2).otherwise(prev1)
-            w = (
-                F.try_element_at(polar, t)
-                * F.coalesce(inten_w, F.lit(1.0))
-                * F.coalesce(F.try_element_at(neg, negated_by), F.lit(1.0))
-            )
-            # greatest/least skip nulls, so non-polar tokens stay null explicitly.
-            return F.when(w.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), w)))
+            w = p * F.coalesce(inten_w, F.lit(1.0)) * F.coalesce(F.try_element_at(neg, negated_by), F.lit(1.0))
+            return F.when(p.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), w)))
 
         start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n"))
         return F.aggregate(
