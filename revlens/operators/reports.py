@@ -101,12 +101,18 @@ def correlation_matrix(cleaned: DataFrame, lexicon: Lexicon, measures=CORRELATIO
     }
     nullable = [sources[c] for c in measures if c not in ("review_headline_word_count", "review_body_word_count")]
     complete = cleaned.na.drop(subset=sorted(set(nullable)))
-    return correlation_from_measures(review_measures(complete, lexicon), measures)
+    return correlation_from_measures(review_measures(complete, lexicon), measures, drop_incomplete=False)
 
 
-def correlation_from_measures(m: DataFrame, measures=CORRELATION_MEASURES) -> DataFrame:
-    """The correlation report over a table of numeric measure columns."""
-    m = m.select(*[F.col(c).cast("double").alias(c) for c in measures]).na.drop()
+def correlation_from_measures(m: DataFrame, measures=CORRELATION_MEASURES, drop_incomplete: bool = True) -> DataFrame:
+    """The correlation report over a table of numeric measure columns.
+
+    ``drop_incomplete`` drops rows with a null measure; callers whose rows are
+    already complete turn it off, since a filter on computed measures would be
+    pushed below their computation and evaluate them twice."""
+    m = m.select(*[F.col(c).cast("double").alias(c) for c in measures])
+    if drop_incomplete:
+        m = m.na.drop()
     aggs = []
     for i, x in enumerate(measures):
         aggs.append(F.stddev_samp(x).alias(f"sd_{i}"))
