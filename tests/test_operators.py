@@ -241,3 +241,21 @@ def test_vote_rules_compare_digit_strings_of_any_length(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in REVIEW_COLUMNS) + ", source_file string")
     got = [r.reasons for r in invalid_review_reasons(df).collect()]
     assert got == [[], ["helpful_gt_total"], [], [], ["helpful_gt_total"], ["votes"]]
+
+
+def test_listed_scan_and_valid_rows_pass_unchanged(spark, odd):
+    from revlens.operators.cleaning import quarantine_invalid_reviews, valid_reviews
+    from revlens.sources.manifest import listed_files_only
+
+    landed = spark.read.parquet(f"{odd}/landed_reviews.parquet")
+    manifest = spark.read.parquet(f"{odd}/file_manifest.parquet")
+    listed = {r[0] for r in manifest.select("file_name").collect()}
+    kept = listed_files_only(landed, manifest)
+    assert kept.count() == landed.where(F.col("source_file").isin(sorted(listed))).count()
+    assert {r[0] for r in kept.select("source_file").distinct().collect()} <= listed
+
+    valid = valid_reviews(landed)
+    assert valid.columns == landed.columns
+    assert valid.count() + quarantine_invalid_reviews(landed).count() == landed.count()
+    key = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert key(valid.exceptAll(landed)) == []
