@@ -37,3 +37,15 @@ def test_auc_has_no_unpartitioned_window(spark):
     plan = plan_text(df)
     assert "SinglePartition" not in plan
     assert "Window" in plan
+
+
+def test_filters_reach_the_parquet_scan(spark):
+    from revlens.operators import versions
+    from revlens.sources import landing
+
+    root = data_root("sf0.01")
+    headers = landing.normalise_lines(spark.read.parquet(f"{root}/landing_lines.parquet")).where("line_no = 1")
+    plan = plan_text(headers)
+    assert "PushedFilters: [IsNotNull(line_no), EqualTo(line_no,1)]" in plan
+    latest = versions.latest_review_versions(spark.read.parquet(f"{root}/landed_reviews.parquet"))
+    assert "IsNotNull(review_id)" in plan_text(latest)
