@@ -138,62 +138,61 @@ def latest_scores(scored: DataFrame, key_cols=("run_id", "review_id", "source_fi
     )
 
 
-# Largest number of runs compared by pivoting; more runs are compared by a join.
-MAX_PIVOT_RUNS = 32
+# Runs pivoted into columns at a time when comparing runs pairwise.
+RUNS_PER_BLOCK = 16
 
 
-def prediction_disagreements(scored: DataFrame) -> DataFrame:
+def prediction_disagreements(scored: DataFrame, runs_per_block: int = RUNS_PER_BLOCK) -> DataFrame:
     """For each pair of runs run_a < run_b: reviews both scored, how many of their
     predictions differ, and the mean absolute score gap.
 
-    With few runs the per-review scores are pivoted into one column per run
-    and every pair is a set of aggregate expressions over one pass; nothing
-    emits per-review pairs. Beyond ``MAX_PIVOT_RUNS`` runs, the per-review
-    tables of each run are joined instead.
+    Per-review scores are pivoted into one column per run and every pair of
+    runs becomes a few aggregate expressions over one pass, so no step emits
+    per-review pairs. Runs are taken in blocks of ``runs_per_block``; each pair
+    of blocks is one pass, which keeps the pivot width bounded for any number
+    of runs.
     """
     latest = latest_scores(scored)
-    runs = sorted(r[0] for r in latest.select("run_id").distinct().limit(MAX_PIVOT_RUNS + 1).collect())
-    if len(runs) > MAX_PIVOT_RUNS:
-        return _disagreements_by_join(latest)
-    wide = latest.groupBy("review_id", "source_file").pivot("run_id", runs).agg(F.first("score"))
-    entries, aggs = [], []
-    for i, a in enumerate(runs):
-        for j in range(i + 1, len(runs)):
-            b = runs[j]
-            sa, sb = F.col(f"`{a}`"), F.col(f"`{b}`")
-            both = sa.isNotNull() & sb.isNotNull()
-            differ = both & ((sa > 0.5) != (sb > 0.5))
-            k = f"{i}_{j}"
-            aggs += [
-                F.count_if(both).alias(f"n_{k}"),
-                F.count_if(differ).alias(f"d_{k}"),
-                F.sum(F.when(both, F.abs(sa - sb))).alias(f"g_{k}"),
-            ]
-            entries.append(F.struct(
-                F.lit(a).alias("run_a"), F.lit(b).alias("run_b"),
-                F.col(f"n_{k}").alias("shared_reviews"), F.col(f"d_{k}").alias("disagreements"),
-                F.col(f"g_{k}").alias("gap_sum"),
-            ))
-    if not entries:
+    # One name per scoring run.
+    runs = sorted(r[0] for r in latest.select("run_id").distinct().collect())
+    blocks = [runs[i : i + runs_per_block] for i in range(0, len(runs), runs_per_block)]
+    parts = []
+    for i, block_a in enumerate(blocks):
+        for block_b in blocks[i:]:
+            pairs = [(a, b) for a in block_a for b in block_b if a < b]
+            if pairs:
+                parts.append(_pair_stats(latest, sorted(set(block_a) | set(block_b)), pairs))
+    if not parts:
         return _empty_disagreements(scored)
-    pairs = wide.agg(*aggs).select(F.inline(F.array(*entries)))
-    return _finish_disagreements(pairs.where(F.col("shared_reviews") > 0))
-
-
-def _disagreements_by_join(latest: DataFrame) -> DataFrame:
-    a = latest.select(F.col("run_id").alias("run_a"), "review_id", "source_file", F.col("score").alias("sa"))
-    b = latest.select(F.col("run_id").alias("run_b"), "review_id", "source_file", F.col("score").alias("sb"))
-    pairs = (
-        a.join(b, ["review_id", "source_file"])
-        .where(F.col("run_a") < F.col("run_b"))
-        .groupBy("run_a", "run_b")
-        .agg(
-            F.count(F.lit(1)).alias("shared_reviews"),
-            F.count_if((F.col("sa") > 0.5) != (F.col("sb") > 0.5)).alias("disagreements"),
-            F.sum(F.abs(F.col("sa") - F.col("sb"))).alias("gap_sum"),
-        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return _finish_disagreements(out.where(F.col("shared_reviews") > 0))
+
+
+def _pair_stats(latest: DataFrame, runs: list, pairs: list) -> DataFrame:
+    wide = (
+        latest.where(F.col("run_id").isin(runs))
+        .groupBy("review_id", "source_file")
+        .pivot("run_id", runs)
+        .agg(F.first("score"))
     )
-    return _finish_disagreements(pairs)
+    aggs, entries = [], []
+    for n, (a, b) in enumerate(pairs):
+        sa, sb = F.col(f"`{a}`"), F.col(f"`{b}`")
+        both = sa.isNotNull() & sb.isNotNull()
+        differ = both & ((sa > 0.5) != (sb > 0.5))
+        aggs += [
+            F.count_if(both).alias(f"n_{n}"),
+            F.count_if(differ).alias(f"d_{n}"),
+            F.sum(F.when(both, F.abs(sa - sb))).alias(f"g_{n}"),
+        ]
+        entries.append(F.struct(
+            F.lit(a).alias("run_a"), F.lit(b).alias("run_b"),
+            F.col(f"n_{n}").alias("shared_reviews"), F.col(f"d_{n}").alias("disagreements"),
+            F.col(f"g_{n}").alias("gap_sum"),
+        ))
+    return wide.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
 def _empty_disagreements(df: DataFrame) -> DataFrame:

@@ -89,21 +89,39 @@ def test_auc_null_when_class_missing(spark):
     assert evaluation.roc_curve(df).count() == 0
 
 
-def test_disagreements_pivot_and_join_agree(spark):
+def test_disagreements_match_brute_force_across_blocks(spark):
     rng = random.Random(2)
     import datetime as dt
 
     rows = []
-    for run in ["r1", "r2", "r3"]:
+    runs = [f"r{i}" for i in range(5)]
+    for run in runs:
         for i in range(60):
             if rng.random() < 0.8:
-                rows.append((run, f"R{i}", "f.tsv", dt.datetime(2020, 1, 1 + rng.randint(0, 3)), 0.0, rng.random()))
+                rows.append((run, f"R{i}", "f.tsv", dt.datetime(2020, 1, 1 + rng.randint(0, 3)), 0.0, round(rng.random(), 2)))
     df = spark.createDataFrame(rows, "run_id string, review_id string, source_file string, scored_at timestamp, label double, score double")
-    a = sorted(tuple(r) for r in evaluation.prediction_disagreements(df).collect())
-    b = sorted(tuple(r) for r in evaluation._disagreements_by_join(evaluation.latest_scores(df)).collect())
-    assert len(a) == 3
-    for x, y in zip(a, b):
-        assert x[:4] == y[:4] and x[4] == pytest.approx(y[4]) and x[5] == pytest.approx(y[5])
+    latest = {}
+    for run, rid, _, at, _, score in rows:
+        key = (run, rid)
+        if key not in latest or (at, score) > latest[key]:
+            latest[key] = (at, score)
+    want = {}
+    for a in runs:
+        for b in runs:
+            if a >= b:
+                continue
+            shared = [r for (x, r) in latest if x == a and (b, r) in latest]
+            if not shared:
+                continue
+            sa = [latest[(a, r)][1] for r in shared]
+            sb = [latest[(b, r)][1] for r in shared]
+            diff = sum((x > 0.5) != (y > 0.5) for x, y in zip(sa, sb))
+            want[(a, b)] = (len(shared), diff, sum(abs(x - y) for x, y in zip(sa, sb)) / len(shared))
+    got = {(r.run_a, r.run_b): r for r in evaluation.prediction_disagreements(df, runs_per_block=2).collect()}
+    assert set(got) == set(want)
+    for k, (n, d, gap) in want.items():
+        assert (got[k].shared_reviews, got[k].disagreements) == (n, d)
+        assert got[k].mean_abs_score_gap == pytest.approx(gap)
 
 
 def test_profile_distinct_counts_null_as_value(spark):
