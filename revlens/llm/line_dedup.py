@@ -107,7 +107,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str
         F.max("line_no").alias("_last"), F.count("*").alias("removed_lines"),
     )
     cuts = stored(cuts.withColumnsRenamed({"_id": "_cut_id", "_text_key": "_cut_key"}), "cuts")
-    joined = whole.join(cuts, F.col("_id").eqNullSafe(F.col("_cut_id")) & (F.col("_text_key") == F.col("_cut_key")), "left")
+    # The cuts grow with the documents, so texts meet them by key at every size.
+    joined = whole.join(cuts.hint("merge"), F.col("_id").eqNullSafe(F.col("_cut_id")) & (F.col("_text_key") == F.col("_cut_key")), "left")
     return joined.withColumns({
         text: F.when(F.col("_last").isNull(), F.col(text)).otherwise(_without(F.split(text, "\n"))),
         "removed_lines": F.coalesce("removed_lines", F.lit(0)),
