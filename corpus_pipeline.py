@@ -44,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     # Most documents stay, so the few that go are listed.
     gone = stored(groups.where("_row != component_id").select("_row").distinct(), "copies")
     repeated = stored(groups.where("_row = component_id").groupBy("_row").agg(F.count("*").alias("n")).where("n > 1").select("_row"), "repeated")
-    left = docs.join(gone, "_row", "left_anti")
+    left = docs.join(gone.hint("merge"), "_row", "left_anti")
     once = left.join(repeated, "_row", "left_anti")
     return once.union(left.join(repeated, "_row", "left_semi").select(once.columns).dropDuplicates(["_row"])).select(*COLUMNS)
 
