@@ -134,9 +134,9 @@ def main_text(html: str | None) -> str:
     # The threshold follows the spread of the page, so pages of one kind of block keep all.
     limit = min(own.std(), 0.5 * smooth.max())
     chosen = {p for (p, _), s, o in zip(blocks, smooth, own) if min(s, 2 * o) >= limit}
-    # Headings and short lines beside chosen paths belong to the same article.
-    beside = {p[:-1] for p in chosen if len(p) > 1}
-    return "\n\n".join(t for p, t in blocks if p in chosen or p[:-1] in beside or any(p[:i] in beside and p[i - 1] in ("article", "main") for i in range(1, len(p))))
+    # Headings, lists and short lines in the same container belong to the article.
+    around = {p[:-1] for p in chosen if p and p[-2:-1] not in ((), ("body",), ("html",))}
+    return "\n\n".join(t for p, t in blocks if p in chosen or any(p[:i] in around for i in range(1, len(p))))
 
 
 def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:

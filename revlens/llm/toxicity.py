@@ -121,7 +121,9 @@ def fit_texts(rows: list[tuple[str | None, int]]) -> ToxicityModel:
         right = (labels & (hits > 0)).sum()
         f1 = 2 * right / (labels.sum() + (hits > 0).sum())
         if best is None or f1 > best[0]:
-            rate = [((labels & (hits == k)).sum() + share) / ((hits == k).sum() + 1) for k in range(MAX_HITS + 1)]
+            # Numbers of windows too rare to judge take in the higher ones.
+            like = [hits == k if (hits == k).sum() >= 5 else hits >= k for k in range(MAX_HITS + 1)]
+            rate = [((labels & x).sum() + share) / (x.sum() + 1) for x in like]
             best = f1, least, tuple(float(x) for x in np.maximum.accumulate(rate))
     return ToxicityModel(model.toxic, model.ordinary, best[1], best[2])
 
