@@ -8,12 +8,15 @@ multiplies it by the negator's weight (-0.5). Contributions are clamped to
 [-1, 1] and averaged; text without polar words scores 0.0. Clause marks are
 tokens so that a modifier never reaches across them.
 
-The lexicon is small and fixed in size, so it is inlined into the plan as
-three literal maps; scoring is a per-row expression with no shuffle.
+The lexicon is inlined into the plan, spread over hash buckets of a few terms
+each, so a lookup costs the same for any lexicon; scoring is a per-row
+expression with no shuffle and works in streams too.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +26,8 @@ from .parse import _col
 
 # Word tokens and the clause marks that separate them.
 SENTIMENT_TOKEN = r"[a-z]+(?:'[a-z]+)?|[.!?,;]"
-# Largest lexicon that is inlined into a plan.
-MAX_LEXICON_TERMS = 50_000
+# A lexicon travels with every plan; more terms than any language has are refused.
+MAX_LEXICON_TERMS = 5_000_000
 
 
 @dataclass
@@ -49,13 +52,23 @@ class Lexicon:
         return lex
 
 
-def _literal_map(d: dict) -> Column:
+def _bucket_of(term: str, buckets: int) -> int:
+    return zlib.crc32(term.encode()) % buckets
+
+
+def _lookup(d: dict):
+    """A function from a token column to its weight, null for other tokens.
+
+    Terms lie in as many buckets as there are terms. The table is one JSON
+    literal that Spark parses once, while it plans.
+    """
     if not d:
-        return F.create_map().cast("map<string,double>")
-    parts = []
-    for k in sorted(d):
-        parts += [F.lit(k), F.lit(float(d[k]))]
-    return F.create_map(*parts)
+        return lambda token: F.lit(None).cast("double")
+    buckets: list[dict] = [{} for _ in d]
+    for term, weight in d.items():
+        buckets[_bucket_of(term, len(d))][term] = float(weight)
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,double>>")
+    return lambda token: F.try_element_at(F.get(table, (F.crc32(token) % len(d)).cast("int")), token)
 
 
 def sentiment_tokens(c) -> Column:
@@ -69,20 +82,20 @@ def sentiment_score(c, lexicon: Lexicon) -> Column:
     regex runs once per row however often neighbours are looked up, and the
     mean is folded in one pass over the contributions.
     """
-    polar = _literal_map(lexicon.polar)
-    inten = _literal_map(lexicon.intensifiers)
-    neg = _literal_map(lexicon.negators)
+    polar = _lookup(lexicon.polar)
+    inten = _lookup(lexicon.intensifiers)
+    neg = _lookup(lexicon.negators)
 
     def score_tokens(toks):
         def contribution(t, i):
             # Most tokens are not polar: they cost one lookup and stay null;
             # modifier lookups run only for polar tokens.
-            p = F.try_element_at(polar, t)
+            p = polar(t)
             prev1 = F.get(toks, i - 1)
             prev2 = F.get(toks, i - 2)
-            inten_w = F.try_element_at(inten, prev1)
+            inten_w = inten(prev1)
             negated_by = F.when(inten_w.isNotNull(), prev2).otherwise(prev1)
-            w = p * F.coalesce(inten_w, F.lit(1.0)) * F.coalesce(F.try_element_at(neg, negated_by), F.lit(1.0))
+            w = p * F.coalesce(inten_w, F.lit(1.0)) * F.coalesce(neg(negated_by), F.lit(1.0))
             return F.when(p.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), w)))
 
         start = F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("n"))
@@ -101,6 +114,6 @@ def sentiment_score(c, lexicon: Lexicon) -> Column:
 
 def polar_term_count(c, lexicon: Lexicon) -> Column:
     """Number of polar lexicon terms among the text's tokens; null text gives null."""
-    polar = _literal_map(lexicon.polar)
-    hits = F.filter(sentiment_tokens(c), lambda t: F.try_element_at(polar, t).isNotNull())
+    polar = _lookup(lexicon.polar)
+    hits = F.filter(sentiment_tokens(c), lambda t: polar(t).isNotNull())
     return F.when(_col(c).isNotNull(), F.size(hits))

@@ -9,7 +9,7 @@ different customers collapse, while copies in different files survive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.keys import row_key
@@ -53,30 +53,25 @@ def clean_reviews(landed: DataFrame, within_file: bool = True) -> DataFrame:
     return parsed.select(*CLEANED_COLUMNS).dropDuplicates()
 
 
-def clean_reviews_for_write(landed: DataFrame, file_rows: dict, rows_per_output_file: int = 2_000_000) -> DataFrame:
-    """The cleaned rows, shuffled so that each task holds few source files.
+def clean_reviews_for_write(landed: DataFrame) -> DataFrame:
+    """The cleaned rows, gathered by source file for a partitioned write.
 
-    A copy is removed within its file, so the dedup shuffle may route rows by
-    (source_file, bucket), where bucket is a hash of the row taken modulo a
-    count proportional to the file's size (``file_rows``: landed rows per
-    file). The aggregation reuses that partitioning, adding no exchange; each
-    task then writes to one or a few file partitions, and a file holding a
-    large share of all rows is spread over many tasks.
+    Copies are removed first, so a common review costs one row a task. The
+    rebalance then gives each task few files and splits large ones by size.
     """
-    import math
+    return clean_reviews(landed).hint("rebalance", "source_file")
 
-    buckets = {f: max(1, math.ceil(n / rows_per_output_file)) for f, n in file_rows.items()}
-    total = max(1, sum(buckets.values()))
-    per_file = F.create_map(*[x for f in sorted(buckets) for x in (F.lit(f), F.lit(buckets[f]))])
+
+def measure_reviews(landed: DataFrame, **measures: Column) -> DataFrame:
+    """The cleaned reviews with ``measures`` added, for reports.
+
+    Copies are told by a digest of the row, and measures are taken before they
+    are removed. A report that reads no review text then shuffles none.
+    """
     parsed = drop_missing(parse_landed(landed))
-    spread = F.coalesce(F.try_element_at(per_file, F.col("source_file")), F.lit(1))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in CLEANED_COLUMNS]), spread)
-    return (
-        parsed.withColumn("_bucket", bucket)
-        .repartition(total, "source_file", "_bucket")
-        .dropDuplicates()
-        .drop("_bucket")
-    )
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in CLEANED_COLUMNS])
+    keyed = parsed.withColumns(measures).withColumns({"_key": row_key(CLEANED_COLUMNS), "_nulls": nulls})
+    return keyed.dropDuplicates(["source_file", "_key", "_nulls"]).drop("_key", "_nulls")
 
 
 def with_row_key(cleaned: DataFrame, name: str = "row_key") -> DataFrame:

@@ -171,15 +171,19 @@ def prediction_disagreements(scored: DataFrame, runs_per_block: int = RUNS_PER_B
 
 
 def _pair_stats(latest: DataFrame, runs: list, pairs: list) -> DataFrame:
+    # Columns are named by position: run ids may differ in case only.
+    place = {run: i for i, run in enumerate(runs)}
+    position = F.array_position(F.array(*[F.lit(r) for r in runs]), F.col("run_id")).cast("int") - 1
     wide = (
         latest.where(F.col("run_id").isin(runs))
+        .withColumn("_place", position)
         .groupBy("review_id", "source_file")
-        .pivot("run_id", runs)
+        .pivot("_place", list(range(len(runs))))
         .agg(F.first("score"))
     )
     aggs, entries = [], []
     for n, (a, b) in enumerate(pairs):
-        sa, sb = F.col(f"`{a}`"), F.col(f"`{b}`")
+        sa, sb = F.col(f"`{place[a]}`"), F.col(f"`{place[b]}`")
         both = sa.isNotNull() & sb.isNotNull()
         differ = both & ((sa > 0.5) != (sb > 0.5))
         aggs += [

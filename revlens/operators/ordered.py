@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest helper table that is broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
+from ..session import fresh_dir
+
+# Rows a window of one range holds, about.
+ROWS_A_RANGE = 100_000
 
 
 def scalar(df: DataFrame):
@@ -27,19 +29,22 @@ def scalar(df: DataFrame):
     return None if row is None else row[0]
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with a table expected to be small.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with a table expected to be smaller.
 
-    The small side is materialised once with a row cap. Within the cap it is
-    broadcast; beyond it the plain join runs, where adaptive execution sizes
-    the sides at run time and splits skewed keys.
+    The small side is stored first, so Spark knows its size when it plans the
+    join, and broadcasts it exactly when its own threshold allows.
     """
-    spark = big.sparkSession
-    rows = small.limit(max_rows + 1).collect()
-    if len(rows) <= max_rows:
-        local = spark.createDataFrame(rows, small.schema)
-        return big.join(F.broadcast(local), on, how)
-    return big.join(small, on, how)
+    spark = small.sparkSession
+    path = fresh_dir(spark, "join")
+    small.write.parquet(path)
+    return big.join(spark.read.schema(small.schema).parquet(path), on, how)
+
+
+def _probabilities(df: DataFrame, rows_a_range: int) -> list[float]:
+    """Quantiles that cut the rows of ``df`` into ranges of about ``rows_a_range``."""
+    ranges = 2 + df.count() // rows_a_range
+    return [i / ranges for i in range(1, ranges)]
 
 
 def prefix_sums(
@@ -47,14 +52,13 @@ def prefix_sums(
     group_cols,
     order_col: str,
     value_cols,
-    buckets: int = 256,
-    accuracy: int = 10_000,
+    rows_a_range: int = ROWS_A_RANGE,
 ) -> DataFrame:
     """Add ``<v>_before``: the sum of ``v`` over rows of the same group with a
     smaller ``order_col``. Rows must be distinct per (group, order value).
 
-    The order key is cut into ``buckets`` quantile ranges per group; bucket
-    totals (groups x buckets rows) give each range its offset, and a window
+    The order key is cut into quantile ranges per group, more of them the more
+    rows there are; their totals give each range its offset, and a window
     runs only within one range, so no task holds a whole group.
     """
     group_cols = list(group_cols)
@@ -64,11 +68,12 @@ def prefix_sums(
     # The rows are read three times (bounds, bucket totals, result); a reliable
     # checkpoint stores them once and cuts the lineage behind them.
     df = df.checkpoint(eager=True)
-    probs = [i / buckets for i in range(1, buckets)]
+    probs = _probabilities(df, rows_a_range)
+    accuracy = max(10_000, 10 * len(probs))
     bounds = df.groupBy(*group_cols).agg(
         F.percentile_approx(order_col, probs, accuracy).alias("_bounds")
     )
-    d = join_small(df, bounds, group_cols, max_rows=max(1, 10 * MAX_BROADCAST_ROWS // buckets))
+    d = join_small(df, bounds, group_cols)
     d = d.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))).drop("_bounds")
     totals = d.groupBy(*group_cols, "_bucket").agg(*[F.sum(v).alias(v) for v in value_cols])
     w_buckets = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -95,13 +100,13 @@ def prefix_max(
     order_col: str,
     value_col: str,
     out_col: str,
-    buckets: int = 256,
-    accuracy: int = 10_000,
+    rows_a_range: int = ROWS_A_RANGE,
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over rows with a strictly smaller
     ``order_col`` (null if none). Rows must be distinct per order value."""
     df = df.withColumn("_g", F.lit(0)).checkpoint(eager=True)
-    probs = [i / buckets for i in range(1, buckets)]
+    probs = _probabilities(df, rows_a_range)
+    accuracy = max(10_000, 10 * len(probs))
     bounds = df.groupBy("_g").agg(F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
     d = join_small(df, bounds, ["_g"])
     d = d.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))).drop("_bounds")

@@ -26,11 +26,7 @@ def clean_landed_reviews(spark: SparkSession, root: str, dest: str | None = None
     """
     dest = dest or fresh_dir(spark, "cleaned_reviews")
     landed = tables.landed_reviews(spark, root)
-    # One row per source file: sizes the write so each file gets few output files.
-    file_rows = {r[0]: r[1] for r in landed.groupBy("source_file").count().collect()}
-    cleaned = ops.clean_reviews_for_write(landed, file_rows)
-    files = spark.createDataFrame([(f,) for f in sorted(file_rows)], "source_file string")
-    write_by_source_file(cleaned, dest, files=files, resume=resume)
+    write_by_source_file(ops.clean_reviews_for_write(landed), dest, files=landed.select("source_file"), resume=resume)
     return spark.read.schema(CLEANED_SCHEMA).parquet(dest).select(*CLEANED_COLUMNS, "source_file")
 
 

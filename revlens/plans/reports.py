@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.sentiment import Lexicon
+from ..functions.sentiment import Lexicon, sentiment_score
+from ..functions.text import word_count
 from ..operators import reports as ops
+from ..operators.cleaning import measure_reviews
 from ..sources import tables
 from .cleaning import cleaned_reviews
 
@@ -14,19 +16,28 @@ def lexicon(spark: SparkSession, root: str) -> Lexicon:
     return Lexicon.from_frame(tables.sentiment_lexicon(spark, root))
 
 
-def avg_words_by_rating(spark: SparkSession, root: str) -> DataFrame:
+def _measured(spark: SparkSession, root: str, cleaned: DataFrame | None, **measures) -> DataFrame:
+    """Cleaned reviews with measures: of the stored table ``cleaned`` if given,
+    else straight from the landed rows."""
+    if cleaned is not None:
+        return cleaned.withColumns(measures) if measures else cleaned
+    return measure_reviews(tables.landed_reviews(spark, root), **measures)
+
+
+def avg_words_by_rating(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Average review-body length in words at each star rating."""
-    return ops.avg_words_by_rating(cleaned_reviews(spark, root))
+    return ops.avg_words_by_rating(_measured(spark, root, cleaned, words=word_count("review_body")), words="words")
 
 
-def avg_sentiment_by_rating(spark: SparkSession, root: str) -> DataFrame:
+def avg_sentiment_by_rating(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Average body sentiment at each star rating."""
-    return ops.avg_sentiment_by_rating(cleaned_reviews(spark, root), lexicon(spark, root))
+    score = sentiment_score("review_body", lexicon(spark, root))
+    return ops.avg_sentiment_by_rating(_measured(spark, root, cleaned, score=score), score="score")
 
 
-def word_count_distribution(spark: SparkSession, root: str) -> DataFrame:
+def word_count_distribution(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Cleaned reviews per star rating and body word count."""
-    return ops.word_count_distribution(cleaned_reviews(spark, root))
+    return ops.word_count_distribution(_measured(spark, root, cleaned, words=word_count("review_body")), words="words")
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -34,28 +45,28 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return ops.correlation_matrix(cleaned_reviews(spark, root), lexicon(spark, root))
 
 
-def rating_distribution_by_file(spark: SparkSession, root: str) -> DataFrame:
-    return ops.rating_distribution_by_file(cleaned_reviews(spark, root))
+def rating_distribution_by_file(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
+    return ops.rating_distribution_by_file(_measured(spark, root, cleaned))
 
 
-def helpfulness_by_rating(spark: SparkSession, root: str) -> DataFrame:
-    return ops.helpfulness_by_rating(cleaned_reviews(spark, root))
+def helpfulness_by_rating(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
+    return ops.helpfulness_by_rating(_measured(spark, root, cleaned))
 
 
-def verified_share_by_rating(spark: SparkSession, root: str) -> DataFrame:
-    return ops.verified_share_by_rating(cleaned_reviews(spark, root))
+def verified_share_by_rating(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
+    return ops.verified_share_by_rating(_measured(spark, root, cleaned))
 
 
-def category_label_balance(spark: SparkSession, root: str) -> DataFrame:
-    return ops.category_label_balance(cleaned_reviews(spark, root))
+def category_label_balance(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
+    return ops.category_label_balance(_measured(spark, root, cleaned))
 
 
 def sentiment_by_category(spark: SparkSession, root: str) -> DataFrame:
     return ops.sentiment_by_category(cleaned_reviews(spark, root), lexicon(spark, root))
 
 
-def monthly_review_volume(spark: SparkSession, root: str) -> DataFrame:
-    return ops.monthly_review_volume(cleaned_reviews(spark, root))
+def monthly_review_volume(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
+    return ops.monthly_review_volume(_measured(spark, root, cleaned))
 
 
 def review_length_by_category(spark: SparkSession, root: str) -> DataFrame:

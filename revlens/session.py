@@ -54,7 +54,6 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """Use ``default`` as the checkpoint folder only when the session has none."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        spark.conf.set("spark.checkpoint.dir", default)
         spark.sparkContext.setCheckpointDir(default)
         root = default
     return root

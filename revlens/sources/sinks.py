@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ..session import path_exists
 
 PROGRESS_FOLDER = "_completed_files"
+FILES_AT_ONCE = 16
 PROGRESS_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
 
@@ -34,9 +35,13 @@ def write_by_source_file(
     files: DataFrame,
     resume: bool = False,
     partition_col: str = "source_file",
+    files_at_once: int = FILES_AT_ONCE,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_col`` and log the files done.
 
+    Files are written and logged ``files_at_once`` at a time, so a run that is
+    stopped loses no more than that many.
+
     ``files`` lists every source file the input covers (one column named like
     ``partition_col``); files whose rows are all dropped are logged too.
     """
@@ -44,18 +49,19 @@ def write_by_source_file(
     if path_exists(spark, dest) and not resume:
         raise FileExistsError(f"destination already exists: {dest}")
     # Both lists hold at most one name per source file.
-    done = [r[0] for r in completed_files(spark, dest).collect()] if resume else []
-    names = [r[0] for r in files.select(partition_col).distinct().collect() if r[0] not in set(done)]
-    todo = df.where(~F.col(partition_col).isin(done)) if done else df
-    (
-        todo.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(dest)
-    )
-    spark.createDataFrame([(n,) for n in names], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
-        f"{dest}/{PROGRESS_FOLDER}"
-    )
+    done = {r[0] for r in completed_files(spark, dest).collect()} if resume else set()
+    names = sorted({r[0] for r in files.select(partition_col).distinct().collect()} - done)
+    for at in range(0, max(1, len(names)), files_at_once):
+        group = names[at : at + files_at_once]
+        (
+            df.where(F.col(partition_col).isin(group)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(dest)
+        )
+        spark.createDataFrame([(n,) for n in group], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
+            f"{dest}/{PROGRESS_FOLDER}"
+        )
 
 
 def write_table(df: DataFrame, dest: str, partition_by=None, mode: str = "errorifexists") -> str:

@@ -52,12 +52,16 @@ def prediction_log(spark: SparkSession, root: str) -> DataFrame:
 
 def scan_prefix(spark: SparkSession, root: str, glob: str = "*", fmt: str = "parquet", **options) -> DataFrame:
     """Every file under ``root`` (recursively) whose name matches ``glob``, read
-    with format ``fmt``; each row carries ``source_file``, its file's name."""
+    with format ``fmt``; each row carries ``source_file``: the value its folder names
+    (``source_file=<value>``, as the cleaned tables are stored), else its file's name."""
     reader = spark.read.format(fmt).option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
     for key, value in options.items():
         reader = reader.option(key, value)
     df = reader.load(root)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    folder = F.regexp_extract(F.col("_metadata.file_path"), "/source_file=([^/]+)/", 1)
+    # Folder names escape special characters twice: in the name and in the path.
+    named = F.url_decode(F.url_decode(F.replace(folder, F.lit("+"), F.lit("%252B"))))
+    return df.withColumn("source_file", F.when(folder != "", named).otherwise(F.col("_metadata.file_name")))
 
 
 def union_sources(dfs) -> DataFrame:
