@@ -58,8 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, root: str, tokenizers: str | None = None) -> DataFrame:
     """Token ids of every document, with the text they decode to."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens = word_bpe.encode(docs.select("doc_id", "source", "text"), path).drop("text")
-    return word_bpe.decode(tokens, path)
+    return word_bpe.encode(docs.select("doc_id", "source", "text"), path, decoded="decoded")
 
 
 STAGES = [

@@ -21,9 +21,8 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of the token ids of every document and of the text they decode to."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens = word_bpe.encode(read_documents(spark, root).select("doc_id", "text"), path).drop("text")
-    decoded = word_bpe.decode(tokens, path)
-    return decoded.select(
+    tokens = word_bpe.encode(read_documents(spark, root).select("doc_id", "text"), path, decoded="decoded")
+    return tokens.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

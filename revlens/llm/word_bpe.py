@@ -14,14 +14,17 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import ship_package
 from .merges import MergeTable, WordIndex, merge_words, text_blocks
 
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 300_000
 
 
 def _byte_symbols() -> list[str]:
@@ -129,21 +132,46 @@ def _content(path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, path: str, text: str = "text", out: str = "token_ids") -> DataFrame:
-    """Add the array of token ids of every whole text.
+def _slices(sizes: list[int], most: int = 4_000_000):
+    """(start, rows) of stretches of about ``most`` bytes."""
+    start, held = 0, 0
+    for i, size in enumerate(sizes):
+        held += size or 0
+        if held >= most or i == len(sizes) - 1:
+            yield start, i + 1 - start
+            start, held = i + 1, 0
 
-    Null and empty texts get an empty array. The vocabulary file at ``path`` is
-    read once, where this is called, and travels with the tasks. A column
-    already named ``out`` is replaced.
+
+def encode(docs: DataFrame, path: str, text: str = "text", out: str = "token_ids", decoded: str | None = None) -> DataFrame:
+    """The documents with the token ids of every whole text in place of the text.
+
+    Null and empty texts get an empty array. ``decoded`` names a column for the
+    text that the ids stand for (see ``decode``), made in the same pass. The
+    vocabulary file at ``path`` is read once, where this is called, and travels
+    with the tasks. Columns already named like new ones are replaced.
     """
     ship_package(docs.sparkSession)
     content = _content(path)
+    docs = docs.drop(*{out, decoded} - {None, text})
+    schema = T.StructType([f for f in docs.schema if f.name != text] + [T.StructField(out, T.ArrayType(T.IntegerType()))])
+    schema = schema.add(decoded, T.StringType()) if decoded else schema
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(_load(content).encode(texts), dtype=object)
-
-    return docs.withColumn(out, ids(F.col(text)))
+    def run(batches):
+        model = _load(content)
+        for batch in batches:
+            at = batch.schema.get_field_index(text)
+            # Few texts at a time, whatever their lengths.
+            for start, rows in _slices(pc.binary_length(batch.column(at)).to_pylist()):
+                part = batch.slice(start, rows)
+                ids = model.encode(part.column(at).to_pylist())
+                offsets = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
+                columns = [c for i, c in enumerate(part.columns) if i != at]
+                columns.append(pa.ListArray.from_arrays(offsets, np.concatenate(ids)))
+                if decoded:
+                    columns.append(pa.array([model.decode(i) for i in ids], part.column(at).type))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return docs.mapInArrow(run, schema)
 
 
 def decode(tokens: DataFrame, path: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
