@@ -74,6 +74,8 @@ def repeated_positions(runs: DataFrame) -> DataFrame:
         first = same.groupBy("lines", "head", "tail").agg(F.min("pos").alias("first"), F.max("pos").alias("final")).where("final > first")
         later = same.join(first, ["lines", "head", "tail"]).where("pos > first")
         found = later.select(F.explode(F.sequence("pos", F.col("pos") + F.col("lines") - 1)).alias("pos"))
+        # Stored level by level, so that no plan holds all of them.
+        found = stored(found, "repeats")
         out = found if out is None else out.union(found)
         half = at.select((F.col("pos") - size).alias("pos"), F.col("rank").alias("b"))
         suffixes = suffixes.where(F.col("left") >= 2 * size).join(half, "pos").select("pos", "left", F.col("rank").alias("a"), "b")
