@@ -1,15 +1,16 @@
 """Toxicity scores from the lengths that two zstandard dictionaries compress to.
 
-One dictionary holds what toxic texts are full of and ordinary texts lack, the
-other what ordinary texts are full of. A text is cut into windows of one word.
-A window counts as toxic when it compresses shorter with the toxic dictionary
-by a calibrated number of bytes, and the number of such windows gives the
-probability that was measured on texts kept apart for that.
+One dictionary holds words and word stems that toxic texts use and ordinary texts
+lack, the other what ordinary texts are full of. A text is cut into windows of
+one word. A window counts as toxic when it compresses shorter with the toxic
+dictionary by a calibrated number of bytes, and the number of such windows gives
+the probability that was measured on texts kept apart for that.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -23,13 +24,19 @@ from ..session import ship_package
 
 FIT_ROWS = 8_000
 FIT_CHARS = 20_000
-MAX_HITS = 4
+MAX_HITS = 6
 MAX_CACHED_WORDS = 500_000
-# A window is its word three times over: a frame too short for the format to
+# A window is its word five times over: a frame too short for the format to
 # compress would have the same length with any dictionary.
-TILES = 3
+TILES = 5
+# Shorter matches are not worth a sequence to the compressor.
+SHORTEST_STEM = 4
+LONGEST_STEM = 32
+# How much larger the share of toxic texts with a stem must be than that of ordinary ones.
+CONTRAST = 5
 # Positions this close to a dictionary's end are never matched.
 TAIL = b"\0" * 16
+WORD = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
@@ -44,7 +51,23 @@ class ToxicityModel:
 
 
 def _words(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+    return WORD.findall((text or "").lower())
+
+
+def _stems(text: str | None) -> set[str]:
+    """All beginnings of a text's words, whole words included."""
+    return {w[:end] for w in set(_words(text)) for end in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)}
+
+
+def _toxic_stems(toxic: list[str], ordinary: list[str]) -> dict:
+    """Stems characteristic of toxic texts, with the number of texts that have
+    them. Of stems that start one another and are as frequent, the longest stays."""
+    counts = Counter(s for t in toxic for s in _stems(t))
+    counts = {s: n for s, n in counts.items() if n >= max(5, 0.03 * len(toxic))}
+    common = Counter(s for t in ordinary for s in _stems(t) & counts.keys())
+    found = {s: n for s, n in counts.items() if n * max(1, len(ordinary)) > CONTRAST * common[s] * len(toxic)}
+    same = {s[:-1] for s, n in found.items() if found.get(s[:-1]) == n}
+    return {s: n for s, n in found.items() if s not in same}
 
 
 def _dictionary(counts: dict, size: int) -> bytes:
@@ -61,7 +84,7 @@ def _dictionary(counts: dict, size: int) -> bytes:
 def _length_with(content: bytes):
     params = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS, strategy=zstandard.STRATEGY_GREEDY, min_match=4,
-        window_log=14, chain_log=12, hash_log=12, search_log=4,
+        window_log=14, chain_log=13, hash_log=13, search_log=4,
         write_content_size=False, write_checksum=False, write_dict_id=False,
     )
     data = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -90,24 +113,13 @@ def fit_texts(rows: list[tuple[str | None, int]]) -> ToxicityModel:
     """Fit on (text, label) pairs: two in three build the dictionaries, the
     others calibrate. Without labels of both kinds every text gets the share
     of toxic labels."""
+    # Copies of one text weigh no more than the text.
+    rows = list(dict.fromkeys(rows))
     build = [r for i, r in enumerate(rows) if i % 3]
     rest = [r for i, r in enumerate(rows) if not i % 3]
-    n_toxic = sum(label for _, label in build)
-    after, ordinary = defaultdict(set), Counter()
-    for text, label in build:
-        words = _words(text)
-        if label:
-            # A word counts once for each different word after it, so that
-            # copies of one text weigh no more than the text.
-            for word, following in zip(words, [*words[1:], ""]):
-                after[word].add(following)
-        else:
-            ordinary.update(set(words))
-    n_ordinary = max(1, len(build) - n_toxic)
-    toxic = {
-        w: len(c) for w, c in after.items()
-        if len(c) >= max(3, 0.01 * n_toxic) and len(c) / max(1, n_toxic) > 20 * ordinary[w] / n_ordinary
-    }
+    toxic = _toxic_stems([t for t, label in build if label], [t for t, label in build if not label])
+    ordinary = Counter(w for t, label in build if not label for w in set(_words(t)))
+    ordinary = {w: n for w, n in ordinary.items() if n > 1 and not any(w[:end] in toxic for end in range(SHORTEST_STEM, len(w) + 1))}
     share = sum(label for _, label in rows) / max(1, len(rows))
     model = ToxicityModel(_dictionary(toxic, 4096), _dictionary(ordinary, 8192), 0, (share,) * (MAX_HITS + 1))
     labels = np.array([label for _, label in rest], bool)
@@ -116,15 +128,14 @@ def fit_texts(rows: list[tuple[str | None, int]]) -> ToxicityModel:
     savings = _Savings(model.toxic, model.ordinary)
     saved = [np.array(savings.of(text), int) for text, _ in rest]
     best = None
-    for least in range(2, 10):
+    for least in range(1, 10):
         hits = np.minimum([(s >= least).sum() for s in saved], MAX_HITS)
-        right = (labels & (hits > 0)).sum()
-        f1 = 2 * right / (labels.sum() + (hits > 0).sum())
-        if best is None or f1 > best[0]:
-            # Numbers of windows too rare to judge take in the higher ones.
-            like = [hits == k if (hits == k).sum() >= 5 else hits >= k for k in range(MAX_HITS + 1)]
-            rate = [((labels & x).sum() + share) / (x.sum() + 1) for x in like]
-            best = f1, least, tuple(float(x) for x in np.maximum.accumulate(rate))
+        # Numbers of windows too rare to judge take in the higher ones.
+        like = [hits == k if (hits == k).sum() >= 5 else hits >= k for k in range(MAX_HITS + 1)]
+        rate = np.maximum.accumulate([((labels & x).sum() + share) / (x.sum() + 1) for x in like])
+        surprise = -np.log(np.where(labels, rate[hits], 1 - rate[hits])).mean()
+        if best is None or surprise < best[0]:
+            best = surprise, least, tuple(map(float, rate))
     return ToxicityModel(model.toxic, model.ordinary, best[1], best[2])
 
 

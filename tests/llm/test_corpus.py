@@ -34,6 +34,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert score[-1] == score[-2] < 0.5 <= score[None]
 
 
+def test_toxicity_knows_unseen_forms_of_a_word():
+    draw = random.Random(4)
+    form = lambda word: word + "".join(draw.choices("aeinrst", k=4))
+    rows = [(" ".join(form(w) if w in ("zwockel", "quimbus") else w for w in text.split()), label) for _, text, label in labelled(900, 3)]
+    model = toxicity.fit_texts(rows)
+    savings = toxicity._Savings(model.toxic, model.ordinary)
+    assert min(savings.of("zwockelung quimbusses")) >= model.saving > max(savings.of("neunzig anders ist es"))
+
+
 def test_toxicity_without_both_labels():
     assert toxicity.fit_texts([]).chances[0] == 0
     assert set(toxicity.fit_texts([("a b", 1), ("c", 1)]).chances) == {1.0}
