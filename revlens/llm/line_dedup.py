@@ -17,6 +17,19 @@ from .mixing import word_count
 from .storage import stored
 
 MIN_WORDS = 50
+# A key is frequent if it holds more than one in this many rows.
+FREQUENT = 1_000
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, on: list[str], total: int) -> DataFrame:
+    """Join ``rows`` with ``keys``, a stored table that counts each key's rows in ``n``.
+
+    Frequent keys are few, whatever the input, and are broadcast, so that the
+    rows of one key need not meet in one task. All others meet by key.
+    """
+    frequent = F.col("n") * FREQUENT > total
+    few, many = F.broadcast(keys.where(frequent).drop("n")), keys.where(~frequent).drop("n")
+    return rows.join(few, on).unionByName(rows.join(few.select(*on), on, "left_anti").join(many.hint("merge"), on))
 
 
 def _numbered_runs(docs: DataFrame, min_words: int) -> DataFrame:
@@ -31,8 +44,8 @@ def _numbered_runs(docs: DataFrame, min_words: int) -> DataFrame:
         lines.select("_id", "_text_key", "line_no", F.xxhash64("line").alias("a"), F.hash("line").cast("long").alias("b"), word_count(F.col("line")).alias("words")),
         "lines",
     )
-    again = lines.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    found = lines.join(again, ["a", "b"]).repartitionByRange("_id", "_text_key").dropDuplicates(["_id", "_text_key", "line_no"])
+    again = stored(lines.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1"), "again")
+    found = _join_keys(lines, again, ["a", "b"], lines.count()).repartitionByRange("_id", "_text_key").dropDuplicates(["_id", "_text_key", "line_no"])
     doc = Window.partitionBy("_id", "_text_key").orderBy("line_no")
     found = found.withColumn("run", F.col("line_no") - F.row_number().over(doc)).withColumn("words", F.greatest("words", F.lit(1)))
     run = Window.partitionBy("_id", "_text_key", "run")
@@ -48,11 +61,11 @@ def _numbered_runs(docs: DataFrame, min_words: int) -> DataFrame:
     return stored(found.sortWithinPartitions("_id", "_text_key", "line_no").withColumn("pos", F.monotonically_increasing_id()), "runs")
 
 
-def _rank(suffixes: DataFrame) -> DataFrame:
+def _rank(suffixes: DataFrame, total: int) -> DataFrame:
     """Rank suffixes by the pair (a, b); those alone with their pair leave."""
-    pairs = suffixes.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b")
+    pairs = suffixes.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1")
     ranks = stored(pairs.orderBy("a", "b").withColumn("rank", F.monotonically_increasing_id()), "ranks")
-    return stored(suffixes.join(ranks, ["a", "b"]).select("pos", "left", "rank"), "suffixes")
+    return stored(_join_keys(suffixes, ranks, ["a", "b"], total).select("pos", "left", "rank"), "suffixes")
 
 
 def repeated_positions(runs: DataFrame) -> DataFrame:
@@ -62,23 +75,26 @@ def repeated_positions(runs: DataFrame) -> DataFrame:
         runs.where("behind is not null").select(start, "behind")
     )
     longest = blocks.agg(F.max("lines")).first()[0] or 0
-    suffixes, size, out = runs.select("pos", "left", "a", "b"), 1, None
+    suffixes, size, out, total = runs.select("pos", "left", "a", "b"), 1, None, runs.count()
     while size <= longest:
-        suffixes = _rank(suffixes)
+        suffixes = _rank(suffixes, total)
         at = suffixes.select("pos", "rank")
         # Two blocks of ``size`` lines, overlapping if need be, cover the passage.
         same = blocks.where((F.col("lines") >= size) & (F.col("lines") < 2 * size))
         same = same.join(at.withColumnRenamed("rank", "head"), "pos")
         last = at.select(F.col("pos").alias("_last"), F.col("rank").alias("tail"))
-        same = same.join(last, F.col("pos") + F.col("lines") - size == F.col("_last")).select("pos", "lines", "head", "tail")
-        first = same.groupBy("lines", "head", "tail").agg(F.min("pos").alias("first"), F.max("pos").alias("final")).where("final > first")
-        later = same.join(first, ["lines", "head", "tail"]).where("pos > first")
+        same = stored(same.join(last, F.col("pos") + F.col("lines") - size == F.col("_last")).select("pos", "lines", "head", "tail"), "blocks")
+        key = ["lines", "head", "tail"]
+        first = same.groupBy(*key).agg(F.min("pos").alias("first"), F.max("pos").alias("final"), F.count("*").alias("n"))
+        first = stored(first.where("final > first").drop("final"), "firsts")
+        later = _join_keys(same, first, key, total).where("pos > first")
         found = later.select(F.explode(F.sequence("pos", F.col("pos") + F.col("lines") - 1)).alias("pos"))
         # Stored level by level, so that no plan holds all of them.
         found = stored(found, "repeats")
         out = found if out is None else out.union(found)
         half = at.select((F.col("pos") - size).alias("pos"), F.col("rank").alias("b"))
         suffixes = suffixes.where(F.col("left") >= 2 * size).join(half, "pos").select("pos", "left", F.col("rank").alias("a"), "b")
+        suffixes = stored(suffixes, "halves")
         size *= 2
     return runs.select("pos").limit(0) if out is None else out.distinct()
 
