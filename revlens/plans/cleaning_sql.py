@@ -40,6 +40,10 @@ def words(column: str) -> str:
 
 CLEAN_LANDED_REVIEWS = CLEANED_REVIEWS
 
+CLEAN_LISTED_REVIEWS = f"""
+SELECT * FROM ({CLEANED_REVIEWS}) c WHERE source_file IN (SELECT file_name FROM file_manifest)
+"""
+
 DEDUPE_ACROSS_FILES = f"""
 SELECT DISTINCT marketplace, product_title, product_category, star_rating, helpful_votes,
   total_votes, verified_purchase, review_headline, review_body, review_date
