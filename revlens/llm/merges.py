@@ -96,7 +96,7 @@ class WordIndex(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def text_blocks(texts, chars: int = 4_000_000):
+def text_blocks(texts, chars: int = 1_000_000):
     """Lists of texts of about ``chars`` characters each; nulls become empty."""
     block, size = [], 0
     for text in texts:

@@ -25,7 +25,7 @@ from ..session import ship_package
 FIT_ROWS = 8_000
 FIT_CHARS = 20_000
 MAX_HITS = 6
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 150_000
 # A window is its word five times over: a frame too short for the format to
 # compress would have the same length with any dictionary.
 TILES = 5

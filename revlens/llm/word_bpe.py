@@ -132,7 +132,7 @@ def _content(path: str) -> bytes:
         return file.read()
 
 
-def _slices(sizes: list[int], most: int = 4_000_000):
+def _slices(sizes: list[int], most: int = 1_000_000):
     """(start, rows) of stretches of about ``most`` bytes."""
     start, held = 0, 0
     for i, size in enumerate(sizes):
