@@ -3,15 +3,18 @@
 One dictionary holds words and word stems that toxic texts use and ordinary texts
 lack, the other what ordinary texts are full of. A text is cut into windows of
 one word. A window counts as toxic when it compresses shorter with the toxic
-dictionary by a calibrated number of bytes, and the number of such windows gives
-the probability that was measured on texts kept apart for that.
+dictionary by a calibrated number of bytes. Ordinary texts have such windows by
+chance, the more the longer they are. So each one is evidence for a toxic text and
+every window without is evidence against it, as much as their shares in texts of
+both kinds say. The evidence gives the probability that was measured on texts kept
+apart for that.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +27,6 @@ from ..session import ship_package
 
 FIT_ROWS = 8_000
 FIT_CHARS = 20_000
-MAX_HITS = 6
 MAX_CACHED_WORDS = 150_000
 # A window is its word five times over: a frame too short for the format to
 # compress would have the same length with any dictionary.
@@ -41,13 +43,32 @@ WORD = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries, the bytes a toxic window saves at least, and the
-    probability of a toxic text by its number of toxic windows."""
+    """Two dictionaries, the bytes a toxic window saves at least, the evidence it
+    adds and any window takes away, and the probability of a toxic text at rising
+    levels of evidence."""
 
     toxic: bytes
     ordinary: bytes
-    saving: int
-    chances: tuple[float, ...]
+    saving: int = 1
+    gain: float = 0.0
+    loss: float = 0.0
+    levels: tuple[float, ...] = (0.0,)
+    chances: tuple[float, ...] = (0.0,)
+
+    def evidence(self, saved: list[int]) -> float:
+        """Log odds by which a text's windows speak for a toxic text.
+
+        The whole text counts or, so that a toxic passage shows in a text of any
+        length, its most toxic stretch. A text of n windows has about n * n
+        stretches to choose from, which the stretch has to make up for.
+        """
+        at = np.flatnonzero(np.array(saved, int) >= self.saving)
+        whole = self.gain * len(at) - self.loss * len(saved)
+        if not len(at):
+            return whole
+        height = self.gain * np.arange(len(at)) - self.loss * at
+        stretch = (height - np.minimum.accumulate(height)).max() + self.gain - self.loss
+        return float(max(whole, stretch - 2 * np.log(len(saved))))
 
 
 def _words(text: str | None) -> list[str]:
@@ -109,50 +130,103 @@ class _Savings(dict):
         return list(map(self.__getitem__, _words(text)))
 
 
+def _candidates(build: list[tuple], rest: list[tuple], share: float) -> list[ToxicityModel]:
+    """Models with dictionaries from ``build``, one for each saving that may mark
+    a toxic window, weighted by the windows of ``rest``. A single one that gives
+    ``share`` to every text if the labels allow no more."""
+    toxic = _toxic_stems([t for t, label in build if label], [t for t, label in build if not label])
+    ordinary = Counter(w for t, label in build if not label for w in set(_words(t)))
+    ordinary = {w: n for w, n in ordinary.items() if n > 1 and not any(w[:end] in toxic for end in range(SHORTEST_STEM, len(w) + 1))}
+    model = ToxicityModel(_dictionary(toxic, 4096), _dictionary(ordinary, 8192), chances=(share,))
+    if not toxic or len({bool(label) for _, label in rest}) < 2:
+        return [model]
+    savings = _Savings(model.toxic, model.ordinary)
+    saved = [np.array([s for t, label in rest if bool(label) == kind for s in savings.of(t)], int) for kind in (False, True)]
+    out = []
+    for least in range(1, 10):
+        usual, high = (((s >= least).sum() + 1) / (len(s) + 1) for s in saved)
+        high = max(usual, high)
+        out.append(replace(model, saving=least, gain=float(np.log(high / usual)), loss=float(high - usual)))
+    return out
+
+
+def _calibrated(models: list[ToxicityModel], evidence: list[list[float]], labels: list[int], share: float) -> ToxicityModel:
+    """The model that tells the labels best, with its chances. ``evidence`` has
+    a row for each label and a column for each model."""
+    if len(models) == 1:
+        return models[0]
+    best = None
+    for model, found in zip(models, np.array(evidence).T):
+        # Neighbouring levels are merged until the share of toxic texts rises with the evidence.
+        steps: list[list] = []  # lowest and highest evidence, toxic texts, texts
+        for x, label in sorted(zip(found.tolist(), labels)):
+            steps.append([x, x, label, 1])
+            while len(steps) > 1 and (steps[-2][1] == steps[-1][0] or steps[-2][2] * steps[-1][3] >= steps[-1][2] * steps[-2][3]):
+                _, high, toxic, texts = steps.pop()
+                steps[-1][1:] = high, steps[-1][2] + toxic, steps[-1][3] + texts
+        rate = np.maximum.accumulate([(toxic + share) / (texts + 1) for _, _, toxic, texts in steps])
+        levels, chances = [x for step in steps for x in step[:2]], np.repeat(rate, 2)
+        likely = np.interp(found, levels, chances)
+        surprise = -np.log(np.where(np.array(labels, bool), likely, 1 - likely)).mean()
+        if best is None or surprise < best[0]:
+            best = surprise, replace(model, levels=tuple(levels), chances=tuple(map(float, chances)))
+    return best[1]
+
+
+def _evidence(models: list[ToxicityModel], texts) -> list[list[float]]:
+    """For each text its evidence by each model; the models share their dictionaries."""
+    savings = _Savings(models[0].toxic, models[0].ordinary)
+    return [[m.evidence(saved) for m in models] for saved in map(savings.of, texts)]
+
+
 def fit_texts(rows: list[tuple[str | None, int]]) -> ToxicityModel:
     """Fit on (text, label) pairs: two in three build the dictionaries, the
     others calibrate. Without labels of both kinds every text gets the share
     of toxic labels."""
     # Copies of one text weigh no more than the text.
     rows = list(dict.fromkeys(rows))
-    build = [r for i, r in enumerate(rows) if i % 3]
-    rest = [r for i, r in enumerate(rows) if not i % 3]
-    toxic = _toxic_stems([t for t, label in build if label], [t for t, label in build if not label])
-    ordinary = Counter(w for t, label in build if not label for w in set(_words(t)))
-    ordinary = {w: n for w, n in ordinary.items() if n > 1 and not any(w[:end] in toxic for end in range(SHORTEST_STEM, len(w) + 1))}
+    rest = rows[::3]
     share = sum(label for _, label in rows) / max(1, len(rows))
-    model = ToxicityModel(_dictionary(toxic, 4096), _dictionary(ordinary, 8192), 0, (share,) * (MAX_HITS + 1))
-    labels = np.array([label for _, label in rest], bool)
-    if not toxic or not labels.any() or labels.all():
-        return model
-    savings = _Savings(model.toxic, model.ordinary)
-    saved = [np.array(savings.of(text), int) for text, _ in rest]
-    best = None
-    for least in range(1, 10):
-        hits = np.minimum([(s >= least).sum() for s in saved], MAX_HITS)
-        # Numbers of windows too rare to judge take in the higher ones.
-        like = [hits == k if (hits == k).sum() >= 5 else hits >= k for k in range(MAX_HITS + 1)]
-        rate = np.maximum.accumulate([((labels & x).sum() + share) / (x.sum() + 1) for x in like])
-        surprise = -np.log(np.where(labels, rate[hits], 1 - rate[hits])).mean()
-        if best is None or surprise < best[0]:
-            best = surprise, least, tuple(map(float, rate))
-    return ToxicityModel(model.toxic, model.ordinary, best[1], best[2])
+    models = _candidates([r for i, r in enumerate(rows) if i % 3], rest, share)
+    return _calibrated(models, _evidence(models, [t for t, _ in rest]), [label for _, label in rest], share)
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, chars: int = FIT_CHARS) -> ToxicityModel:
-    """Fit on at most ``rows`` labelled documents of at most ``chars`` characters.
+    """Fit on at most ``rows`` labelled documents, as ``fit_texts`` does.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (1 or 0; null
     labels are left out). The sample is the labels whose ids hash lowest, so
-    refits on the same tables agree. Its texts are collected, which ``rows``
-    and ``chars`` bound.
+    refits on the same tables agree. The first ``chars`` characters of its texts
+    are collected and build the dictionaries. Longer texts are calibrated on as
+    a whole, where they lie.
     """
+    ship_package(docs.sparkSession)
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
-    texts = docs.where(F.length("text") <= chars).select("doc_id", "text")
-    found = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").limit(rows).collect()
-    found.sort(key=lambda r: (r.doc_id * 2654435761 % 2**32, r.doc_id, r.text))
-    return fit_texts([(r.text, int(r.toxic)) for r in found])
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
+        "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("hash"),
+        F.coalesce(F.length("text") > chars, F.lit(False)).alias("long"),
+    )
+    found = texts.withColumn("text", F.substring("text", 1, chars)).limit(rows).collect()
+    # Copies of one text weigh no more than the text.
+    found = sorted({(r.hash, r.toxic): r for r in found}.values(), key=lambda r: (r.hash, r.toxic))
+    share = sum(r.toxic for r in found) / max(1, len(found))
+    rest = [r for r in found if r.hash % 3 == 0]
+    models = _candidates([(r.text, r.toxic) for r in found if r.hash % 3], [(r.text, r.toxic) for r in rest], share)
+    whole = [r for r in rest if not r.long]
+    evidence, kinds = _evidence(models, [r.text for r in whole]), [r.toxic for r in whole]
+    if len(models) > 1 and len(whole) < len(rest):
+
+        @F.pandas_udf("array<double>")
+        def measured(texts: pd.Series) -> pd.Series:
+            return pd.Series(_evidence(models, texts))
+
+        apart = texts.where(F.col("long") & (F.pmod("hash", F.lit(3)) == 0))
+        apart = {(r.hash, r.toxic): r.evidence for r in apart.select("hash", "toxic", measured("text").alias("evidence")).limit(rows).collect()}
+        for (_, label), own in sorted(apart.items()):
+            evidence.append(own)
+            kinds.append(label)
+    return _calibrated(models, evidence, kinds, share)
 
 
 @lru_cache(maxsize=2)
@@ -163,7 +237,7 @@ def _savings(model: ToxicityModel) -> _Savings:
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str = "toxicity") -> DataFrame:
     """Add the probability, from 0 to 1, that a whole text is toxic.
 
-    Null and empty texts have no toxic window and get the score of such texts.
+    Null and empty texts have no window and score as evidence for neither side.
     A column already named ``out`` is replaced.
     """
     ship_package(docs.sparkSession)
@@ -171,7 +245,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", out: str =
     @F.pandas_udf("double")
     def chance(texts: pd.Series) -> pd.Series:
         savings = _savings(model)
-        hits = (sum(s >= model.saving for s in savings.of(t)) for t in texts)
-        return pd.Series([model.chances[min(h, MAX_HITS)] for h in hits], dtype=float)
+        found = [model.evidence(savings.of(t)) for t in texts]
+        return pd.Series(np.interp(found, model.levels, model.chances), dtype=float)
 
     return docs.withColumn(out, chance(F.col(text)))

@@ -43,6 +43,22 @@ def test_toxicity_knows_unseen_forms_of_a_word():
     assert min(savings.of("zwockelung quimbusses")) >= model.saving > max(savings.of("neunzig anders ist es"))
 
 
+def test_toxicity_of_long_texts(spark):
+    rows = labelled(900, 8)
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    plain = " ".join(text for _, text, label in rows if not label).split()
+    some = list(plain)
+    some[::4000] = ["zwockel"] * len(some[::4000])
+    passage = plain[:20_000] + ["zwockel", "is", "quimbus", "flarnog"] * 10 + plain[20_000:]
+    long = spark.createDataFrame([(1, " ".join(some)), (2, " ".join(passage))], docs.schema)
+    assert len(some[::4000]) > 6
+    # With the second limit every labelled text is longer than what is collected of it.
+    for chars in (toxicity.FIT_CHARS, 150):
+        score = {r.doc_id: r.toxicity for r in toxicity.score(long.union(docs), toxicity.fit(docs, labels, chars=chars)).where("doc_id in (1, 2) and length(text) > 10000").collect()}
+        assert score[1] < 0.1 and score[2] > 0.9
+
+
 def test_toxicity_without_both_labels():
     assert toxicity.fit_texts([]).chances[0] == 0
     assert set(toxicity.fit_texts([("a b", 1), ("c", 1)]).chances) == {1.0}
