@@ -42,6 +42,9 @@ MARKS = frozenset(
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CONTAINERS = frozenset("ul ol dl table tbody thead tfoot select article section div body".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("ul ol dl".split())
+# What an article that stands directly in the body has besides paragraphs.
+PARTS = HEADINGS | LISTS | frozenset("blockquote figure pre table".split())
 
 TAG = re.compile(
     r"<(?:!--(?:>|.*?(?:--!?>|\Z))|[!?][^>]*+>|(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>)", re.S
@@ -112,6 +115,22 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str]]:
     return out
 
 
+def _parts_in_body(blocks: list, chosen: set) -> set[int]:
+    """Places of headings, lists and the like from the first to the last chosen
+    block that stands directly in the body, with the headings just before and
+    the lists just after them."""
+    direct = [i for i, (p, _) in enumerate(blocks) if p in chosen and p[-2:-1] in ((), ("body",), ("html",))]
+    if not direct:
+        return set()
+    parts = [next((t for t in p if t not in ("html", "body")), "") for p, _ in blocks]
+    first, last = direct[0], direct[-1]
+    while first and parts[first - 1] in HEADINGS:
+        first -= 1
+    while last + 1 < len(parts) and parts[last + 1] in LISTS:
+        last += 1
+    return {i for i in range(first, last + 1) if parts[i] in PARTS}
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, two line breaks between them; empty if none."""
     blocks = blocks_of(html or "")
@@ -136,7 +155,8 @@ def main_text(html: str | None) -> str:
     chosen = {p for (p, _), s, o in zip(blocks, smooth, own) if min(s, 2 * o) >= limit}
     # Headings, lists and short lines in the same container belong to the article.
     around = {p[:-1] for p in chosen if p and p[-2:-1] not in ((), ("body",), ("html",))}
-    return "\n\n".join(t for p, t in blocks if p in chosen or any(p[:i] in around for i in range(1, len(p))))
+    parts = _parts_in_body(blocks, chosen)
+    return "\n\n".join(t for i, (p, t) in enumerate(blocks) if p in chosen or i in parts or any(p[:n] in around for n in range(1, len(p))))
 
 
 def extract_text(pages: DataFrame, html: str = "html", out: str = "text") -> DataFrame:

@@ -55,3 +55,10 @@ def test_main_text(spark):
     rows = [(1, PAGE % f"<article>{BODY}</article>"), (2, PAGE % f"<div><div>{BODY}</div></div>"), (3, None), (4, ""), (5, "<p"), (6, "<nav>only</nav>"), (7, "just text")]
     got = html_text.extract_text(spark.createDataFrame(rows, "page_id int, html string").withColumn("text", F.lit(1)))
     assert {r.page_id: r.text for r in got.collect()} == {1: expected, 2: expected, 3: "", 4: "", 5: "<p", 6: "", 7: "just text"}
+
+
+def test_article_directly_in_body():
+    long = "A paragraph of the article, with some text, that goes on for a while; it ends here. " * 4
+    body = f"<h1>Title</h1><p>{long}</p><ul><li>One</li><li>Two</li></ul><h2>More</h2><p>{long}</p><ol><li>Last</li></ol><div>Imprint</div>"
+    text = " ".join(long.split())
+    assert html_text.main_text(PAGE % body).split("\n\n") == ["Title", text, "One", "Two", "More", text, "Last"]
