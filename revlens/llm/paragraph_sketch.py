@@ -1,9 +1,9 @@
-"""Document fingerprints as invertible Bloom lookup sketches of paragraph digests.
+"""Document fingerprints as invertible Bloom lookup sketches of sentence digests.
 
 A sketch has cells that hold the number of digests hashed to them, their XOR
 and the XOR of their checksums. Subtracting the sketches of two versions cancels
 what they share. A cell left with one digest gives that digest away; taking it
-out of its other cells frees more, until the differing paragraphs are known.
+out of its other cells frees more, until the differing sentences are known.
 When that fails, larger sketches are tried. All of it is column expressions.
 """
 
@@ -13,20 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Three hashes, each with its own third of the cells. A fingerprint is small and
-# tells versions apart that differ in a few paragraphs.
+# tells versions apart that differ in a few sentences.
 FINGERPRINT_CELLS = 12
 CELLS = 36
 PER_SKETCH = 16
 ROUNDS = 12
 LARGEST = 4
-# A paragraph ends with its line, and a long one also after a sentence.
-PARAGRAPH = r"[^\n]{400,}?[.!?]+(?=\s)|[^\n]+"
-
-
-def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs; none for null or empty text."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
-    return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
+# A piece ends with its sentence or line.
+SENTENCE = r"[^\n]+?(?:[.!?]+(?=\s)|[。！？]+)|[^\n]+"
+# Longer ones also end after about every eighth word, told by the word itself so
+# that an insertion moves no later end, and after each 32nd where words repeat.
+LONG_SENTENCE = 200
+WORD = r"\s*\S+\s*$|\s*\S+"
 
 
 def _let(value: Column, body) -> Column:
@@ -34,6 +32,26 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def _cut(piece: Column) -> Column:
+    """A long sentence in parts that end at words chosen by their digests."""
+    def parts(words: Column) -> Column:
+        last = F.size(words) - 1
+        marked = F.transform(words, lambda w, i: F.when((F.pmod(F.xxhash64(F.trim(w)), F.lit(8)) == 0) | ((i % 32 == 31) & F.array_contains(F.slice(words, F.greatest(i - 7, F.lit(1)), F.lit(8)), w)) | (i == last), i + 1))
+        return _let(F.filter(marked, lambda i: i.isNotNull()), lambda ends: F.transform(ends, lambda end, k: _let(
+            F.when(k == 0, 0).otherwise(F.get(ends, k - 1)), lambda start: F.array_join(F.slice(words, start + 1, end - start), "")
+        )))
+
+    return _let(F.regexp_extract_all(piece, F.lit(WORD), F.lit(0)), parts)
+
+
+def paragraph_digests(text: Column) -> Column:
+    """Distinct digests of a text's sentences, long ones in parts; none for null or empty text."""
+    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
+    # A long piece without words is white space and stays whole.
+    parts = F.transform(pieces, lambda p: F.when((F.length(p) > LONG_SENTENCE) & (F.trim(p) != ""), _cut(p)).otherwise(F.array(p)))
+    return F.array_distinct(F.transform(F.flatten(parts), lambda p: F.xxhash64(p)))
+
+
 def _item(digest: Column, sign: Column, cells: int) -> Column:
     """A digest with its sign, its checksum and its three cells."""
     width = cells // 3
@@ -126,7 +144,7 @@ def add_sketches(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
 
 
 def likeness(one: str, other: str) -> Column:
-    """Shared paragraphs as a share of all paragraphs of two texts that went
+    """Shared sentences as a share of all sentences of two texts that went
     through ``add_sketches``, from 0 to 1; two empty texts are alike."""
     a, b = F.col(f"{one}_digests"), F.col(f"{other}_digests")
     found = F.size(differing(a, b, F.col(f"{one}_sketch"), F.col(f"{other}_sketch")))

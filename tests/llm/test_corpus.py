@@ -80,6 +80,19 @@ def test_sketches_recover_differing_paragraphs(spark):
         assert r.same == (a == b)
 
 
+def test_half_equal_texts_share_digests(spark):
+    draw = random.Random(9)
+    words = lambda n: [f"w{draw.randint(0, 10**6)}" for _ in range(n)]
+    sentences = lambda n: " ".join(" ".join(words(6)) + "." for _ in range(n))
+    start, line = sentences(6), words(200)
+    pairs = [(f"{start} {sentences(6)}", f"{start} {sentences(6)}"), (" ".join(line + words(200)), " ".join(line + words(200)))]
+    pairs += [(" ".join(line), " ".join(words(3) + line)), ("again " * 400, "again " * 200 + sentences(9)), (" " * 500, "x")]
+    docs = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, one string, two string")
+    near = paragraph_sketch.add_sketches(docs, {"one": "one", "two": "two"}).select("i", paragraph_sketch.likeness("one", "two").alias("near"))
+    near = {r.i: r.near for r in near.collect()}
+    assert 0.2 < near[0] < 0.5 and 0.2 < near[1] < 0.5 and near[2] > 0.6 and near[3] > 0 and near[4] == 0
+
+
 def test_words_are_routed_to_overlapping_sources():
     sets = [(("a",), 10), (("a", "b"), 10), (("b",), 4)]
     given = mixing.route(sets, {"a": 10, "b": 14}, 2)
