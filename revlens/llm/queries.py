@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import html_text, line_dedup, mixing, neighbours, piece_counts, simhash, toxicity, warc, word_bpe
+from . import html_text, line_dedup, mixing, neighbours, packing, piece_counts, simhash, toxicity, warc, word_bpe
 from .storage import read_documents, stored
 
 
@@ -93,3 +96,18 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page, and its length."""
     pages = html_text.extract_text(read_documents(spark, root, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+@F.pandas_udf("long")
+def _ids_crc32(ids: pd.Series) -> pd.Series:
+    """Checksum of token ids as little-endian unsigned 32-bit numbers."""
+    return pd.Series([zlib.crc32(np.asarray(x, "<u4")) for x in ids], dtype="int64")
+
+
+def pack_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """The pieces that all documents make in training sequences of up to 1,024 tokens."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack(read_documents(spark, root).select("doc_id", "text"), path, most=1024)
+    return pieces.select(
+        "doc_id", "start", "length", _ids_crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+    )

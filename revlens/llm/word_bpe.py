@@ -27,7 +27,7 @@ from .merges import MergeTable, WordIndex, merge_words, text_blocks
 MAX_CACHED_WORDS = 300_000
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in the vocabulary:
     itself for visible Latin-1 characters, else the next one from U+0100."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -54,7 +54,7 @@ class WordBpe:
             [vocab[a] for a, _ in pairs], [vocab[b] for _, b in pairs],
             range(len(pairs)), [vocab[a + b] for a, b in pairs],
         )
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         self.inner = np.array([vocab[c] for c in symbols], np.int64)
         self.last = np.array([vocab[c + end] for c in symbols], np.int64)
         names = {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
@@ -127,12 +127,12 @@ def _load(content: bytes) -> WordBpe:
     return WordBpe(content)
 
 
-def _content(path: str) -> bytes:
+def read_file(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
 
 
-def _slices(sizes: list[int], most: int = 1_000_000):
+def row_slices(sizes: list[int], most: int = 1_000_000):
     """(start, rows) of stretches of about ``most`` bytes."""
     start, held = 0, 0
     for i, size in enumerate(sizes):
@@ -151,7 +151,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", out: str = "token_ids
     with the tasks. Columns already named like new ones are replaced.
     """
     ship_package(docs.sparkSession)
-    content = _content(path)
+    content = read_file(path)
     docs = docs.drop(*{out, decoded} - {None, text})
     schema = T.StructType([f for f in docs.schema if f.name != text] + [T.StructField(out, T.ArrayType(T.IntegerType()))])
     schema = schema.add(decoded, T.StringType()) if decoded else schema
@@ -161,7 +161,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", out: str = "token_ids
         for batch in batches:
             at = batch.schema.get_field_index(text)
             # Few texts at a time, whatever their lengths.
-            for start, rows in _slices(pc.binary_length(batch.column(at)).to_pylist()):
+            for start, rows in row_slices(pc.binary_length(batch.column(at)).to_pylist()):
                 part = batch.slice(start, rows)
                 ids = model.encode(part.column(at).to_pylist())
                 offsets = np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)
@@ -181,7 +181,7 @@ def decode(tokens: DataFrame, path: str, ids: str = "token_ids", out: str = "dec
     space, as the vocabulary names no other decoder. No ids give empty text.
     """
     ship_package(tokens.sparkSession)
-    content = _content(path)
+    content = read_file(path)
 
     @F.pandas_udf("string")
     def text(values: pd.Series) -> pd.Series:
