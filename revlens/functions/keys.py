@@ -24,6 +24,20 @@ def row_key(columns=CLEANED_COLUMNS) -> Column:
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
 
 
+def content_digest(columns) -> Column:
+    """A digest that two rows share only if all values do, nulls being equal.
+
+    Each value is preceded by its length, so no text can pass for another split
+    of the same characters, and a null differs from every text.
+    """
+    def part(name: str) -> Column:
+        # Adding zero makes a negative zero equal to zero, as grouping does.
+        value = (F.col(name) + 0.0 if name == "star_rating" else F.col(name)).cast("string")
+        return F.coalesce(F.concat(F.length(value).cast("string"), F.lit(":"), value), F.lit("-"))
+
+    return F.sha2(F.concat(*map(part, columns)), 256)
+
+
 def uniform(salt: str, key) -> Column:
     """A number in [0, 1) drawn from ``salt`` and the key: the first eight hex digits
     of MD5(salt || ':' || key) read unsigned and divided by 2^32."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.keys import row_key
+from ..functions.keys import content_digest, row_key
 from ..functions.parse import is_digits, to_date_strict, to_int, to_number
 from ..functions.text import WORD, has_non_ascii, only_non_ascii, strip_non_ascii
 from ..schema import CLEANED_COLUMNS
@@ -68,10 +68,8 @@ def measure_reviews(landed: DataFrame, **measures: Column) -> DataFrame:
     Copies are told by a digest of the row, and measures are taken before they
     are removed. A report that reads no review text then shuffles none.
     """
-    parsed = drop_missing(parse_landed(landed))
-    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in CLEANED_COLUMNS])
-    keyed = parsed.withColumns(measures).withColumns({"_key": row_key(CLEANED_COLUMNS), "_nulls": nulls})
-    return keyed.dropDuplicates(["source_file", "_key", "_nulls"]).drop("_key", "_nulls")
+    keyed = drop_missing(parse_landed(landed)).withColumns({**measures, "_digest": content_digest(CLEANED_COLUMNS)})
+    return keyed.dropDuplicates(["source_file", "_digest"]).drop("_digest")
 
 
 def with_row_key(cleaned: DataFrame, name: str = "row_key") -> DataFrame:

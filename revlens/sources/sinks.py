@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import path_exists
+from ..session import fresh_dir, path_exists
 
 PROGRESS_FOLDER = "_completed_files"
 FILES_AT_ONCE = 16
@@ -71,3 +71,9 @@ def write_table(df: DataFrame, dest: str, partition_by=None, mode: str = "errori
         writer = writer.partitionBy(*partition_by)
     writer.parquet(dest)
     return dest
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to shared storage and read back: nothing behind it is
+    computed again, and Spark knows its size."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_table(df, fresh_dir(df.sparkSession, name)))

@@ -7,6 +7,8 @@ and filter pushdown to the optimizer.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_version(spark: SparkSession, root: str, *names: str) -> str:
+    """A short name for what the tables hold now, from their files' names, sizes
+    and times, none of which is opened. It changes when files land or are replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(root, n) for n in names])
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return hashlib.sha256(str(tuple(files.agg(F.count("*"), F.sum(state)).first())).encode()).hexdigest()[:16]
+
+
 def landed_reviews(spark: SparkSession, root: str) -> DataFrame:
     """One row per landed line of a review file, all review columns as strings.
 

@@ -9,21 +9,13 @@ query's checkpoint and survives restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ..functions.keys import KEY_SEPARATOR, NULL_TEXT
+from ..functions.keys import content_digest
 from ..operators.cleaning import drop_missing, parse_landed
 from ..schema import CLEANED_COLUMNS
 
 
-def row_digest() -> F.Column:
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)) for c in CLEANED_COLUMNS]
-    # Nulls are also marked by position so '<null>' text and null never collide.
-    nulls = F.concat_ws("", *[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in CLEANED_COLUMNS])
-    return F.sha2(F.concat_ws(KEY_SEPARATOR, nulls, *parts), 256)
-
-
 def clean_stream(landed: DataFrame) -> DataFrame:
     """Cleaned rows of a landed-review stream, each distinct row emitted once."""
-    parsed = drop_missing(parse_landed(landed)).withColumn("_digest", row_digest())
+    parsed = drop_missing(parse_landed(landed)).withColumn("_digest", content_digest(CLEANED_COLUMNS))
     return parsed.dropDuplicates(["source_file", "_digest"]).drop("_digest")
