@@ -2,13 +2,13 @@
 
 Running totals and top-k lists tend to be written with a window that has no
 partition key, which sends every row to one task. The helpers here split the
-work first: running totals are computed inside quantile buckets of the order
-key and shifted by the totals of earlier buckets; top-k lists are cut within
+work first: running totals are computed inside ranges of the order key and
+shifted by the totals of earlier ranges; top-k lists are cut within
 hash buckets before the final ranking, so the last step sees at most
 ``spread * k`` rows per group.
 
 ``join_small`` and the running-total helpers run small preparatory jobs when
-called (the small side is materialised, the ordered rows are checkpointed),
+called (the small side and the ordered rows are stored),
 so the returned plan reads stored, bounded inputs.
 """
 
@@ -16,12 +16,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import fresh_dir
 
-# Rows a window of one range holds, about.
-ROWS_A_RANGE = 100_000
-
 
 def scalar(df: DataFrame):
     """The single value of a one-row, one-column aggregate."""
@@ -41,83 +39,44 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> Data
     return big.join(spark.read.schema(small.schema).parquet(path), on, how)
 
 
-def _probabilities(df: DataFrame, rows_a_range: int) -> list[float]:
-    """Quantiles that cut the rows of ``df`` into ranges of about ``rows_a_range``."""
-    ranges = 2 + df.count() // rows_a_range
-    return [i / ranges for i in range(1, ranges)]
+def _in_ranges(df: DataFrame, columns, ranges: int | None) -> DataFrame:
+    """``df`` stored in sorted order of ``columns``, cut into ranges, with the number of
+    each row's range in ``_range``. Spark sizes the ranges unless told how many."""
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *columns)
+    path = fresh_dir(df.sparkSession, "ranges")
+    dealt.withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.schema(T.StructType([*df.schema.fields, T.StructField("_range", T.IntegerType())])).parquet(path)
 
 
-def prefix_sums(
-    df: DataFrame,
-    group_cols,
-    order_col: str,
-    value_cols,
-    rows_a_range: int = ROWS_A_RANGE,
-) -> DataFrame:
+def prefix_sums(df: DataFrame, group_cols, order_col: str, value_cols, ranges: int | None = None) -> DataFrame:
     """Add ``<v>_before``: the sum of ``v`` over rows of the same group with a
     smaller ``order_col``. Rows must be distinct per (group, order value).
 
-    The order key is cut into quantile ranges per group, more of them the more
-    rows there are; their totals give each range its offset, and a window
-    runs only within one range, so no task holds a whole group.
+    A parallel scan: rows are dealt out by ranges of group and order value, the
+    totals of earlier ranges give each range its offset, and a window runs
+    only within one range, so no task holds a whole group.
     """
     group_cols = list(group_cols)
-    if not group_cols:
-        df = df.withColumn("_g", F.lit(0))
-        group_cols = ["_g"]
-    # The rows are read three times (bounds, bucket totals, result); a reliable
-    # checkpoint stores them once and cuts the lineage behind them.
-    df = df.checkpoint(eager=True)
-    probs = _probabilities(df, rows_a_range)
-    accuracy = max(10_000, 10 * len(probs))
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(order_col, probs, accuracy).alias("_bounds")
-    )
-    d = join_small(df, bounds, group_cols)
-    d = d.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))).drop("_bounds")
-    totals = d.groupBy(*group_cols, "_bucket").agg(*[F.sum(v).alias(v) for v in value_cols])
-    w_buckets = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group_cols,
-        "_bucket",
-        *[F.coalesce(F.sum(v).over(w_buckets), F.lit(0)).alias(f"_off_{v}") for v in value_cols],
-    )
-    d = join_small(d, offsets, group_cols + ["_bucket"])
-    w_rows = Window.partitionBy(*group_cols, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    out = d.select(
-        "*",
-        *[
-            (F.col(f"_off_{v}") + F.coalesce(F.sum(v).over(w_rows), F.lit(0))).alias(f"{v}_before")
-            for v in value_cols
-        ],
-    )
-    drop = ["_bucket"] + [f"_off_{v}" for v in value_cols] + (["_g"] if "_g" in out.columns else [])
-    return out.drop(*drop)
-
-
-def prefix_max(
-    df: DataFrame,
-    order_col: str,
-    value_col: str,
-    out_col: str,
-    rows_a_range: int = ROWS_A_RANGE,
-) -> DataFrame:
+    d = _in_ranges(df, [*group_cols, order_col], ranges)
+    totals = d.groupBy(*group_cols, "_range").agg(*[F.sum(v).alias(v) for v in value_cols])
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, "_range", *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_off_{v}") for v in value_cols])
+    d = join_small(d, offsets, [*group_cols, "_range"])
+    before = Window.partitionBy(*group_cols, "_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    sums = {f"{v}_before": F.col(f"_off_{v}") + F.coalesce(F.sum(v).over(before), F.lit(0)) for v in value_cols}
+    return d.withColumns(sums).drop("_range", *[f"_off_{v}" for v in value_cols])
+
+
+def prefix_max(df: DataFrame, order_col: str, value_col: str, out_col: str, ranges: int | None = None) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over rows with a strictly smaller
     ``order_col`` (null if none). Rows must be distinct per order value."""
-    df = df.withColumn("_g", F.lit(0)).checkpoint(eager=True)
-    probs = _probabilities(df, rows_a_range)
-    accuracy = max(10_000, 10 * len(probs))
-    bounds = df.groupBy("_g").agg(F.percentile_approx(order_col, probs, accuracy).alias("_bounds"))
-    d = join_small(df, bounds, ["_g"])
-    d = d.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))).drop("_bounds")
-    totals = d.groupBy("_g", "_bucket").agg(F.max(value_col).alias("_bmax"))
-    w_buckets = Window.partitionBy("_g").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_g", "_bucket", F.max("_bmax").over(w_buckets).alias("_off"))
-    d = join_small(d, offsets, ["_g", "_bucket"])
-    w_rows = Window.partitionBy("_g", "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-    inner = F.max(value_col).over(w_rows)
-    best = F.when(F.col("_off").isNull(), inner).when(inner.isNull(), F.col("_off")).otherwise(F.greatest("_off", inner))
-    return d.select("*", best.alias(out_col)).drop("_g", "_bucket", "_off")
+    d = _in_ranges(df, [order_col], ranges)
+    totals = d.groupBy("_range").agg(F.max(value_col).alias("_most"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    d = join_small(d, totals.select("_range", F.max("_most").over(earlier).alias("_off")), ["_range"])
+    before = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    # greatest() skips nulls.
+    return d.withColumn(out_col, F.greatest("_off", F.max(value_col).over(before))).drop("_range", "_off")
 
 
 def top_k(

@@ -7,20 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from ..schema import LANDED_SCHEMA
 
 
-def landed_review_stream(
-    spark: SparkSession,
-    folder: str,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Parquet files of landed reviews arriving in ``folder`` (oldest first), read
-    against the fixed landed schema. ``file_glob`` limits which file names count."""
+def landed_review_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed reviews from the Parquet files arriving in the folder ``path`` (oldest
+    first), or from one file, read against the fixed landed schema."""
     reader = spark.readStream.schema(LANDED_SCHEMA).option("latestFirst", "false")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(writer, checkpoint: str):

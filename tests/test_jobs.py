@@ -60,6 +60,16 @@ def split_into_batches(spark, root, parts):
     return folder, paths
 
 
+def test_streams_read_tables_of_many_files(spark, small, tmp_path):
+    landed = spark.read.parquet(f"{small}/landed_reviews.parquet")
+    landed.repartition(3).write.parquet(f"{tmp_path}/landed_reviews.parquet")
+    counts = streams.stream_rating_counts_by_file(spark, str(tmp_path), max_files=1)
+    assert counts.agg(F.sum("reviews")).first()[0] == landed.count()
+    assert rows_of(streams.stream_clean_landed_reviews(spark, str(tmp_path))) == rows_of(cleaning.cleaned_reviews(spark, small))
+    late = lambda root: sorted(map(repr, streams.stream_late_review_flags(spark, root).collect()))
+    assert late(str(tmp_path)) == late(small)
+
+
 def test_streams_survive_restarts_and_match_batch(spark, small):
     _, paths = split_into_batches(spark, small, 4)
     source = tempfile.mkdtemp(prefix="run-", dir="/tmp")

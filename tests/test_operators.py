@@ -17,7 +17,7 @@ def test_prefix_sums_match_brute_force(spark):
         for s in rng.sample(range(5000), 700 if g != "c" else 3):
             rows.append((g, float(s), rng.randint(0, 3)))
     df = spark.createDataFrame(rows, "g string, s double, v long")
-    got = {(r.g, r.s): r.v_before for r in ordered.prefix_sums(df, ["g"], "s", ["v"], rows_a_range=20).collect()}
+    got = {(r.g, r.s): r.v_before for r in ordered.prefix_sums(df, ["g"], "s", ["v"], ranges=9).collect()}
     for g, s, _ in rows:
         assert got[(g, s)] == sum(v for g2, s2, v in rows if g2 == g and s2 < s)
 
@@ -26,7 +26,7 @@ def test_prefix_max_matches_brute_force(spark):
     rng = random.Random(3)
     rows = [(t, rng.choice([None, rng.randint(0, 1000)])) for t in rng.sample(range(100000), 900)]
     df = spark.createDataFrame(rows, "t long, v long")
-    got = {r.t: r.m for r in ordered.prefix_max(df, "t", "v", "m", rows_a_range=20).collect()}
+    got = {r.t: r.m for r in ordered.prefix_max(df, "t", "v", "m", ranges=9).collect()}
     for t, _ in rows:
         prior = [v for t2, v in rows if t2 < t and v is not None]
         assert got[t] == (max(prior) if prior else None)
