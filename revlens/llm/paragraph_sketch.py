@@ -19,8 +19,8 @@ CELLS = 36
 PER_SKETCH = 16
 ROUNDS = 12
 LARGEST = 4
-# A piece ends with its sentence or line.
-SENTENCE = r"[^\n]+?(?:[.!?]+(?=\s)|[。！？]+)|[^\n]+"
+# A piece ends with its sentence or line: where to cut.
+SENTENCE_END = r"\n|(?<=[.!?])(?=\s)|(?<=[。！？])(?![。！？])"
 # Longer ones also end after about every eighth word, told by the word itself so
 # that an insertion moves no later end, and after each 32nd where words repeat.
 LONG_SENTENCE = 200
@@ -46,7 +46,7 @@ def _cut(piece: Column) -> Column:
 
 def paragraph_digests(text: Column) -> Column:
     """Distinct digests of a text's sentences, long ones in parts; none for null or empty text."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
+    pieces = F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda p: p != "")
     # A long piece without words is white space and stays whole.
     parts = F.transform(pieces, lambda p: F.when((F.length(p) > LONG_SENTENCE) & (F.trim(p) != ""), _cut(p)).otherwise(F.array(p)))
     return F.array_distinct(F.transform(F.flatten(parts), lambda p: F.xxhash64(p)))
@@ -108,27 +108,39 @@ def peel(difference: Column, cells: int = FINGERPRINT_CELLS) -> Column:
     return _let(done, lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["ids"] == 0)), s["found"]))
 
 
-def _sharded(a: Column, b: Column, cells: int) -> Column:
-    """Differing digests from one pair of sketches for about every
-    ``PER_SKETCH`` digests. The second text's digests enter with sign -1, which
-    fills the cells as subtracting its sketch would."""
-    signed = lambda ds, sign: F.transform(ds, lambda d: F.struct(_item(d, F.lit(sign), cells).alias("p"), F.xxhash64(d, F.lit(cells)).alias("h")))
-    shards = F.floor((F.size(a) + F.size(b)) / PER_SKETCH).cast("long") + 1
-    lists = _let(F.concat(signed(a, 1), signed(b, -1)), lambda items: F.transform(F.sequence(F.lit(0).cast("long"), shards - 1), lambda s: _let(
-        F.transform(F.filter(items, lambda x: F.pmod(x["h"], shards) == s), lambda x: x["p"]), lambda own: peel(_fill(own, cells), cells)
+def _deal(items: Column, levels: int = 7) -> Column:
+    """Signed digests in groups of at most ``PER_SKETCH``, told by four bits of their
+    hash a level, so that each is placed a few times however many there are."""
+    if not levels:
+        return F.array(items)
+    digit = lambda x: F.shiftrightunsigned(x["h"], 4 * levels).bitwiseAND(F.lit(15).cast("long"))
+    dealt = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(15)), lambda g: _let(
+        F.filter(items, lambda x: digit(x) == g), lambda own: _deal(own, levels - 1)
     )))
-    return _let(lists, lambda found: F.when(F.forall(found, lambda x: x.isNotNull()), F.flatten(found)))
+    return F.when(F.size(items) <= PER_SKETCH, F.array(items)).otherwise(dealt)
+
+
+def _of_group(items: Column) -> Column:
+    """The differing digests of one group of signed ones. Those of the second text
+    enter with sign -1, which fills the cells as subtracting its sketch would."""
+    def opened(cells: int) -> Column:
+        placed = F.transform(items, lambda x: _item(x["d"], x["sign"], cells))
+        return _let(placed, lambda own: peel(_fill(own, cells), cells))
+
+    alone = F.filter(items, lambda x: F.size(F.filter(items, lambda y: y["d"] == x["d"])) == 1)
+    return F.coalesce(*[opened(CELLS * n) for n in range(1, LARGEST)], F.transform(alone, lambda x: F.struct(x["d"].alias("d"), x["sign"].alias("sign"))))
 
 
 def differing(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """Digests that only one of two texts has, with their side.
 
-    The texts' own sketches are tried first, then larger ones. Digests that
-    ``LARGEST`` sizes leave entangled are told by comparing the arrays.
+    The texts' own sketches are tried first, then one sketch for each few digests,
+    and larger ones where that fails. Groups that ``LARGEST`` sizes leave
+    entangled are told by comparing their digests.
     """
-    sign = lambda ds, s: F.transform(ds, lambda d: F.struct(d.alias("d"), F.lit(s).alias("sign")))
-    larger = [_sharded(a, b, CELLS * n) for n in range(1, LARGEST)]
-    return F.coalesce(peel(subtract(sketch_a, sketch_b)), *larger, F.concat(sign(F.array_except(a, b), 1), sign(F.array_except(b, a), -1)))
+    signed = lambda ds, sign: F.transform(ds, lambda d: F.struct(d.alias("d"), F.lit(sign).alias("sign"), F.xxhash64(d, F.lit(1)).alias("h")))
+    in_groups = _let(F.concat(signed(a, 1), signed(b, -1)), lambda items: F.flatten(F.transform(_deal(items), _of_group)))
+    return F.coalesce(peel(subtract(sketch_a, sketch_b)), in_groups)
 
 
 def as_text(cells: Column) -> Column:
@@ -140,7 +152,12 @@ def add_sketches(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     """For each text column in ``texts`` add ``<name>_digests`` and ``<name>_sketch``,
     named by the mapping's values. Null and empty texts have empty sketches."""
     docs = docs.withColumns({f"{name}_digests": paragraph_digests(F.col(c)) for c, name in texts.items()})
-    return docs.withColumns({f"{name}_sketch": sketch(F.col(f"{name}_digests")) for name in texts.values()})
+    return with_sketches(docs, texts.values())
+
+
+def with_sketches(docs: DataFrame, names) -> DataFrame:
+    """Add ``<name>_sketch`` to documents that have ``<name>_digests``."""
+    return docs.withColumns({f"{name}_sketch": sketch(F.col(f"{name}_digests")) for name in names})
 
 
 def likeness(one: str, other: str) -> Column:
