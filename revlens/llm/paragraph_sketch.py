@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 # Three hashes, each with its own third of the cells. A fingerprint is small and
 # tells versions apart that differ in a few sentences.
 FINGERPRINT_CELLS = 12
-CELLS = 36
-PER_SKETCH = 16
+CELLS = 12
+PER_SKETCH = 5
 ROUNDS = 12
 LARGEST = 4
 # A piece ends with its sentence or line: where to cut.
@@ -108,16 +108,18 @@ def peel(difference: Column, cells: int = FINGERPRINT_CELLS) -> Column:
     return _let(done, lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["ids"] == 0)), s["found"]))
 
 
-def _deal(items: Column, levels: int = 7) -> Column:
-    """Signed digests in groups of at most ``PER_SKETCH``, told by four bits of their
-    hash a level, so that each is placed a few times however many there are."""
-    if not levels:
-        return F.array(items)
-    digit = lambda x: F.shiftrightunsigned(x["h"], 4 * levels).bitwiseAND(F.lit(15).cast("long"))
-    dealt = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(15)), lambda g: _let(
-        F.filter(items, lambda x: digit(x) == g), lambda own: _deal(own, levels - 1)
+def _deal(items: Column) -> Column:
+    """Signed digests in groups of about ``PER_SKETCH``, told by their hashes. They are
+    dealt out in two steps, each with the square root of the groups."""
+    def split(own: Column, ways: Column, digit) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), ways - 1), lambda g: F.filter(own, lambda x: digit(x["h"]) == g))
+
+    groups = F.ceil(F.size(items) / PER_SKETCH) + 1
+    ways = F.struct(F.ceil(F.sqrt(groups)).alias("first"), F.ceil(groups / F.ceil(F.sqrt(groups))).alias("then"))
+    return _let(ways, lambda w: F.flatten(F.transform(
+        split(items, w["first"], lambda h: F.pmod(h, w["first"])),
+        lambda part: split(part, w["then"], lambda h: F.pmod(F.shiftright(h, 32), w["then"])),
     )))
-    return F.when(F.size(items) <= PER_SKETCH, F.array(items)).otherwise(dealt)
 
 
 def _of_group(items: Column) -> Column:
@@ -140,7 +142,9 @@ def differing(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Colum
     """
     signed = lambda ds, sign: F.transform(ds, lambda d: F.struct(d.alias("d"), F.lit(sign).alias("sign"), F.xxhash64(d, F.lit(1)).alias("h")))
     in_groups = _let(F.concat(signed(a, 1), signed(b, -1)), lambda items: F.flatten(F.transform(_deal(items), _of_group)))
-    return F.coalesce(peel(subtract(sketch_a, sketch_b)), in_groups)
+    # More digests than cells never come free.
+    near = F.abs(F.size(a) - F.size(b)) <= FINGERPRINT_CELLS
+    return F.coalesce(F.when(near, peel(subtract(sketch_a, sketch_b))), in_groups)
 
 
 def as_text(cells: Column) -> Column:
