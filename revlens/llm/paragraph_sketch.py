@@ -1,10 +1,10 @@
 """Document fingerprints as invertible Bloom lookup sketches of sentence digests.
 
-A sketch has cells that hold the number of digests hashed to them, their XOR
-and the XOR of their checksums. Subtracting the sketches of two versions cancels
-what they share. A cell left with one digest gives that digest away; taking it
-out of its other cells frees more, until the differing sentences are known.
-When that fails, larger sketches are tried. All of it is column expressions.
+A digest carries a checksum of itself, and a cell of a sketch is the XOR of the
+digests hashed to it. Subtracting the sketches of two versions cancels what they
+share. A cell left with one digest gives that digest away; taking it out of its
+other cells frees more, until the differing sentences are known. When that
+fails, larger sketches are tried. All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Three hashes, each with its own third of the cells. A fingerprint is small and
-# tells versions apart that differ in a few sentences.
+# Three hashes, each with its own third of the cells, whose number is a power of
+# two. A fingerprint is small and tells versions apart that differ in a few sentences.
 FINGERPRINT_CELLS = 12
-CELLS = 12
+SIZES = (12, 24, 48)
 PER_SKETCH = 5
 ROUNDS = 12
-LARGEST = 4
+CHECK = 65521  # the largest prime of 16 bits
 # A piece ends with its sentence or line: where to cut.
 SENTENCE_END = r"\n|(?<=[.!?])(?=\s)|(?<=[。！？])(?![。！？])"
 # Longer ones also end after about every eighth word, told by the word itself so
@@ -49,107 +49,90 @@ def paragraph_digests(text: Column) -> Column:
     pieces = F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), lambda p: p != "")
     # A long piece without words is white space and stays whole.
     parts = F.transform(pieces, lambda p: F.when((F.length(p) > LONG_SENTENCE) & (F.trim(p) != ""), _cut(p)).otherwise(F.array(p)))
-    return F.array_distinct(F.transform(F.flatten(parts), lambda p: F.xxhash64(p)))
+    hashed = F.transform(F.flatten(parts), lambda p: F.shiftright(F.xxhash64(p), 16))
+    return F.array_distinct(F.transform(hashed, lambda h: F.shiftleft(h, 16).bitwiseOR(F.pmod(h, F.lit(CHECK)))))
 
 
-def _item(digest: Column, sign: Column, cells: int) -> Column:
-    """A digest with its sign, its checksum and its three cells."""
-    width = cells // 3
-    places = [(F.pmod(F.xxhash64(digest, F.lit(j)), F.lit(width)) + j * width).cast("int") for j in range(3)]
-    return F.struct(digest.alias("d"), sign.cast("int").alias("sign"), F.xxhash64(digest, F.lit(7)).alias("check"), F.array(*places).alias("cells"))
+def _place(digest: Column, third: int, cells: int) -> Column:
+    """The digest's place in one third of the cells."""
+    return F.shiftright(digest, 18 + 12 * third).bitwiseAND(F.lit(cells // 3 - 1).cast("long"))
 
 
-def _add(cell: Column, item: Column) -> Column:
-    return F.struct(
-        (cell["n"] + item["sign"]).alias("n"), cell["ids"].bitwiseXOR(item["d"]).alias("ids"), cell["sums"].bitwiseXOR(item["check"]).alias("sums")
-    )
+def _toggle(cells: Column | None, digests: Column, size: int) -> Column:
+    """Put digests into cells, or take them out if they are there."""
+    def cell(i: int) -> Column:
+        third, place = divmod(i, size // 3)
+        start = F.lit(0).cast("long") if cells is None else F.get(cells, F.lit(i))
+        return F.aggregate(digests, start, lambda held, d: F.when(_place(d, third, size) == place, held.bitwiseXOR(d)).otherwise(held))
 
-
-def _fill(items: Column, cells: int) -> Column:
-    """The cells that signed items make."""
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("ids"), F.lit(0).cast("long").alias("sums"))
-    return F.transform(F.sequence(F.lit(0), F.lit(cells - 1)), lambda c: F.aggregate(
-        F.filter(items, lambda p: F.array_contains(p["cells"], c)), empty, _add
-    ))
+    return F.array(*map(cell, range(size)))
 
 
 def sketch(digests: Column, cells: int = FINGERPRINT_CELLS) -> Column:
     """The sketch of an array of digests."""
-    return _let(F.transform(digests, lambda d: _item(d, F.lit(1), cells)), lambda items: _fill(items, cells))
+    return _toggle(None, digests, cells)
 
 
 def subtract(one: Column, other: Column) -> Column:
     """Cells of what only one of two sketches holds."""
-    return F.zip_with(one, other, lambda a, b: F.struct(
-        (a["n"] - b["n"]).alias("n"), a["ids"].bitwiseXOR(b["ids"]).alias("ids"), a["sums"].bitwiseXOR(b["sums"]).alias("sums")
-    ))
+    return F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b))
 
 
 def peel(difference: Column, cells: int = FINGERPRINT_CELLS) -> Column:
-    """The digests in a subtracted sketch, each with sign 1 or -1 for the side
-    that holds it; null when cells remain that no round can open."""
+    """The digests in a subtracted sketch; null when cells remain that no round can open."""
     state = lambda left, found, over: F.struct(left.alias("cells"), found.alias("found"), F.lit(over).alias("over"))
-
-    def open_cells(now: Column, items: Column) -> Column:
-        left = F.transform(now["cells"], lambda c, i: F.aggregate(F.filter(items, lambda p: F.array_contains(p["cells"], i)), c, _add))
-        # Items carry the opposite sign, which takes them out of their cells.
-        found = F.transform(items, lambda p: F.struct(p["d"].alias("d"), (-p["sign"]).alias("sign")))
-        return state(left, F.concat(now["found"], found), False)
+    alone = lambda c: (c != 0) & (F.pmod(F.shiftright(c, 16), F.lit(CHECK)) == c.bitwiseAND(F.lit(0xFFFF).cast("long")))
 
     def one_round(now: Column, _: Column) -> Column:
-        single = F.filter(now["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["sums"] == F.xxhash64(c["ids"], F.lit(7))))
-        single = F.array_distinct(F.transform(single, lambda c: F.struct(c["ids"].alias("d"), c["n"].alias("n"))))
-        items = F.transform(single, lambda c: _item(c["d"], -c["n"], cells))
-        opened = _let(items, lambda x: F.when(F.size(x) == 0, state(now["cells"], now["found"], True)).otherwise(open_cells(now, x)))
+        opened = _let(F.array_distinct(F.filter(now["cells"], alone)), lambda x: F.when(F.size(x) == 0, state(now["cells"], now["found"], True)).otherwise(
+            state(_toggle(now["cells"], x, cells), F.concat(now["found"], x), False)
+        ))
         return F.when(now["over"], now).otherwise(opened)
 
-    start = state(difference, F.array().cast("array<struct<d:bigint,sign:int>>"), False)
+    start = state(difference, F.array().cast("array<bigint>"), False)
     done = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, one_round)
-    return _let(done, lambda s: F.when(F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["ids"] == 0)), s["found"]))
+    return _let(done, lambda s: F.when(F.forall(s["cells"], lambda c: c == 0), s["found"]))
 
 
-def _deal(items: Column) -> Column:
-    """Signed digests in groups of about ``PER_SKETCH``, told by their hashes. They are
-    dealt out in two steps, each with the square root of the groups."""
+def _deal(digests: Column) -> Column:
+    """Digests in groups of about ``PER_SKETCH``, told by their hashes. They are dealt
+    out in two steps, each with the square root of the groups."""
     def split(own: Column, ways: Column, digit) -> Column:
         return F.transform(F.sequence(F.lit(0).cast("long"), ways - 1), lambda g: F.filter(own, lambda x: digit(x["h"]) == g))
 
-    groups = F.ceil(F.size(items) / PER_SKETCH) + 1
+    groups = F.ceil(F.size(digests) / PER_SKETCH) + 1
     ways = F.struct(F.ceil(F.sqrt(groups)).alias("first"), F.ceil(groups / F.ceil(F.sqrt(groups))).alias("then"))
-    return _let(ways, lambda w: F.flatten(F.transform(
+    hashed = F.transform(digests, lambda d: F.struct(d.alias("d"), F.xxhash64(d).alias("h")))
+    dealt = _let(ways, lambda w: _let(hashed, lambda items: F.flatten(F.transform(
         split(items, w["first"], lambda h: F.pmod(h, w["first"])),
         lambda part: split(part, w["then"], lambda h: F.pmod(F.shiftright(h, 32), w["then"])),
-    )))
-
+    ))))
+    return F.transform(dealt, lambda group: F.transform(group, lambda x: x["d"]))
 
-def _of_group(items: Column) -> Column:
-    """The differing digests of one group of signed ones. Those of the second text
-    enter with sign -1, which fills the cells as subtracting its sketch would."""
-    def opened(cells: int) -> Column:
-        placed = F.transform(items, lambda x: _item(x["d"], x["sign"], cells))
-        return _let(placed, lambda own: peel(_fill(own, cells), cells))
 
-    alone = F.filter(items, lambda x: F.size(F.filter(items, lambda y: y["d"] == x["d"])) == 1)
-    return F.coalesce(*[opened(CELLS * n) for n in range(1, LARGEST)], F.transform(alone, lambda x: F.struct(x["d"].alias("d"), x["sign"].alias("sign"))))
+def _of_group(digests: Column) -> Column:
+    """The digests that a group of both texts' digests holds once. The same digest
+    of the other text cancels it, as subtracting that text's sketch would."""
+    alone = F.filter(digests, lambda x: F.size(F.filter(digests, lambda y: y == x)) == 1)
+    return F.coalesce(*[peel(sketch(digests, n), n) for n in SIZES], alone)
 
 
 def differing(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
-    """Digests that only one of two texts has, with their side.
+    """Digests that only one of two texts has.
 
     The texts' own sketches are tried first, then one sketch for each few digests,
-    and larger ones where that fails. Groups that ``LARGEST`` sizes leave
-    entangled are told by comparing their digests.
+    and larger ones where that fails. Groups that all ``SIZES`` leave entangled
+    are told by comparing their digests.
     """
-    signed = lambda ds, sign: F.transform(ds, lambda d: F.struct(d.alias("d"), F.lit(sign).alias("sign"), F.xxhash64(d, F.lit(1)).alias("h")))
-    in_groups = _let(F.concat(signed(a, 1), signed(b, -1)), lambda items: F.flatten(F.transform(_deal(items), _of_group)))
     # More digests than cells never come free.
     near = F.abs(F.size(a) - F.size(b)) <= FINGERPRINT_CELLS
+    in_groups = F.flatten(F.transform(_deal(F.concat(a, b)), _of_group))
     return F.coalesce(F.when(near, peel(subtract(sketch_a, sketch_b))), in_groups)
 
 
 def as_text(cells: Column) -> Column:
-    """A sketch as text: the count and XOR of each cell in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.concat(F.hex(c["n"].cast("long")), F.lit(":"), F.lower(F.hex(c["ids"])))), " ")
+    """A sketch as text: its cells in hexadecimal."""
+    return F.array_join(F.transform(cells, lambda c: F.lower(F.hex(c))), " ")
 
 
 def add_sketches(docs: DataFrame, texts: dict[str, str]) -> DataFrame:

@@ -74,8 +74,7 @@ def test_sketches_recover_differing_paragraphs(spark):
     rows = docs.select("i", found.alias("found"), "one_digests", "two_digests", paragraph_sketch.likeness("one", "two").alias("near"), (F.col("one_sketch") == F.col("two_sketch")).alias("same"))
     for r in rows.collect():
         a, b = (set((p or "").split("\n")) - {""} for p in pairs[r.i])
-        assert {x.d for x in r.found if x.sign == 1} == set(r.one_digests) - set(r.two_digests)
-        assert {x.d for x in r.found if x.sign == -1} == set(r.two_digests) - set(r.one_digests)
+        assert len(r.found) == len(set(r.found)) and set(r.found) == set(r.one_digests) ^ set(r.two_digests)
         assert r.near == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
         assert r.same == (a == b)
 
