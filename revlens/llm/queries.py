@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import fresh_dir
 from . import html_text, line_dedup, mixing, neighbours, packing, piece_counts, simhash, toxicity, warc, word_bpe
@@ -98,7 +99,7 @@ def extract_pages(spark: SparkSession, root: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def _ids_crc32(ids: pd.Series) -> pd.Series:
     """Checksum of token ids as little-endian unsigned 32-bit numbers."""
     return pd.Series([zlib.crc32(np.asarray(x, "<u4")) for x in ids], dtype="int64")

@@ -62,3 +62,26 @@ def test_article_directly_in_body():
     body = f"<h1>Title</h1><p>{long}</p><ul><li>One</li><li>Two</li></ul><h2>More</h2><p>{long}</p><ol><li>Last</li></ol><div>Imprint</div>"
     text = " ".join(long.split())
     assert html_text.main_text(PAGE % body).split("\n\n") == ["Title", text, "One", "Two", "More", text, "Last"]
+
+
+LONG = "A paragraph of the article, with some text, that goes on for a while; it ends here. " * 4
+TEXT = " ".join(LONG.split())
+
+
+def test_short_blocks_and_telling_wrappers_keep_the_article():
+    inner = f"<h1>Title</h1><p>Opening.</p><div><p>{LONG}</p><p>{LONG}</p></div><p>The end.</p>"
+    expected = ["Title", "Opening.", TEXT, TEXT, "The end."]
+    for page in (f"<article>{inner}</article>", f"<div class='layout has-sidebar'><article>{inner}</article></div>",
+                 f"<form id=page><div>{inner}</div></form>", f"<div class='has-sidebar'><div>{inner}</div><div class=sidebar>Links</div></div>"):
+        assert html_text.main_text(PAGE % page).split("\n\n") == expected
+    # A long thread of comments is no article.
+    thread = "<div class='comments'>" + f"<p>{LONG}</p>" * 20 + "</div>"
+    assert html_text.main_text(PAGE % f"<div>{inner}</div>{thread}").split("\n\n") == expected
+
+
+def test_ratios_tell_the_article_from_lists_of_links(monkeypatch):
+    links = "<div><ul>" + "".join(f"<li><a>Some other page {i}</a></li>" for i in range(60)) + "</ul></div>"
+    page = PAGE % f"<div>{links}<div><h2>Title</h2><p>{LONG}</p><p>{LONG}</p></div></div>"
+    assert html_text.main_text(page).split("\n\n") == ["Title", TEXT, TEXT]
+    monkeypatch.setattr(html_text, "_content", lambda blocks: {p for p, _ in blocks})
+    assert "Some other page 7" in html_text.main_text(page)
