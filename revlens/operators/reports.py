@@ -250,3 +250,18 @@ def lexicon_coverage_by_file(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
             F.avg("_hits").alias("mean_polar_terms"),
         )
     )
+
+
+def verified_rating_gap(cleaned: DataFrame) -> DataFrame:
+    """Per product category, ratings of verified purchases (``Y``) against all others.
+
+    Means, shares and the gap are null for a side without reviews."""
+    verified = F.coalesce(F.col("verified_purchase") == "Y", F.lit(False))
+    measures = {}
+    for side, own in (("verified", verified), ("unverified", ~verified)):
+        measures[f"{side}_reviews"] = F.count_if(own)
+        measures[f"{side}_avg_rating"] = F.avg(F.when(own, F.col("star_rating")))
+        measures[f"{side}_positive_share"] = F.avg(F.when(own, _positive().cast("double")))
+    order = [f"{side}_{m}" for m in ("reviews", "avg_rating", "positive_share") for side in ("verified", "unverified")]
+    gaps = cleaned.groupBy("product_category").agg(*[m.alias(name) for name, m in measures.items()])
+    return gaps.select("product_category", *order, (F.col("verified_avg_rating") - F.col("unverified_avg_rating")).alias("rating_gap"))

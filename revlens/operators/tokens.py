@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sentiment import sentiment_tokens
-from ..functions.text import tokens
+from ..functions.text import strip_non_ascii, tokens
+from ..sources.sinks import stored
 from .ordered import scalar, top_k
 
 
@@ -78,3 +79,27 @@ def unmatched_frequent_tokens(cleaned: DataFrame, lexicon_terms: DataFrame, k: i
     )
     top = top_k(counts, k, [F.desc("reviews"), F.asc("token")], partition_by=["source_file"], spread_key="token")
     return top.select("source_file", F.col("rank").cast("int"), "token", "reviews")
+
+
+def misleading_tokens(log: DataFrame, current: DataFrame) -> DataFrame:
+    """Per scoring run and body token, how often reviews using it are predicted wrongly.
+
+    ``log`` holds scored reviews, of which the latest score of each run, review
+    and file counts; ``current`` is one row per review id. Scores of unknown
+    reviews are left out. ``lift`` compares a token's error rate with that of all
+    the run's reviews.
+    """
+    keys = ["run_id", "review_id", "source_file"]
+    latest = log.where(F.col("score").isNotNull()).groupBy(*keys).agg(F.max(F.struct("scored_at", "score", "label")).alias("s"))
+    high = F.col("s.score") > 0.5
+    judged = latest.select("run_id", "review_id", (high & (F.col("s.label") == 0)).alias("fp"), (~high & (F.col("s.label") == 1)).alias("fn"))
+    # A null token stands for the review itself, so one pass also gives the run's totals.
+    used = F.array_append(F.array_distinct(tokens(strip_non_ascii("review_body"))), F.lit(None).cast("string"))
+    joined = judged.join(current.select("review_id", used.alias("used")), "review_id")
+    counts = stored(joined.select("run_id", "fp", "fn", F.explode("used").alias("token")).groupBy("run_id", "token").agg(
+        F.count("*").alias("reviews"), F.count_if("fp").alias("false_positives"), F.count_if("fn").alias("false_negatives")
+    ).withColumn("error_rate", (F.col("false_positives") + F.col("false_negatives")) / F.col("reviews")), "token_errors")
+    runs = counts.where("token is null").select("run_id", F.col("error_rate").alias("all"))
+    return counts.where("token is not null").join(runs, "run_id").select(
+        "run_id", "token", "reviews", "false_positives", "false_negatives", "error_rate", F.try_divide("error_rate", "all").alias("lift")
+    )

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import evaluation as ops
+from ..operators import tokens
+from ..operators.versions import latest_review_versions
 from ..session import fresh_dir
 from ..sources import tables
 from ..sources.sinks import write_table
@@ -57,3 +59,8 @@ def score_drift_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Weekly mean score, predicted and labelled favourable shares and accuracy
     of each scoring run."""
     return ops.score_drift(_scored(spark, root))
+
+
+def misleading_tokens_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Which words of a review mislead each scoring run, and in which direction."""
+    return tokens.misleading_tokens(tables.prediction_log(spark, root), latest_review_versions(tables.landed_reviews(spark, root)))

@@ -5,7 +5,8 @@ The row key is the MD5 of the ten cleaned values as text (nulls written
 MD5('<salt>:' || row_key) as a fraction of 2^32.
 """
 
-from .cleaning_sql import CLEANED_REVIEWS, words
+from .cleaning_sql import CLEANED_REVIEWS, PARSED_REVIEWS, words
+from .profiling_sql import LATEST
 
 _COLS = [
     "marketplace", "product_title", "product_category", "star_rating", "helpful_votes",
@@ -240,3 +241,43 @@ SELECT source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY re
   token, reviews
 FROM c QUALIFY rank <= 20
 """
+
+CATEGORY_SENTIMENT_CORRELATION = f"""
+WITH s AS (
+  SELECT product_category AS c, date_trunc('month', review_date) AS m, avg(sentiment_score) AS v
+  FROM ({SCORED_SENTIMENT}) x WHERE product_category IS NOT NULL AND review_date IS NOT NULL GROUP BY ALL
+)
+SELECT a.c AS category_a, b.c AS category_b, count(*) AS shared_months,
+  CASE WHEN count(*) >= 3 AND max(a.v) - min(a.v) >= 1e-9 AND max(b.v) - min(b.v) >= 1e-9
+       THEN greatest(-1.0, least(1.0, corr(a.v, b.v))) END AS correlation
+FROM s a JOIN s b ON a.m = b.m AND a.c < b.c GROUP BY ALL
+"""
+
+_CURRENT = PARSED_REVIEWS.replace("SELECT marketplace", "SELECT product_id, marketplace").replace("landed_reviews", f"({LATEST}) l")
+
+PRODUCT_SENTIMENT_TREND = f"""
+WITH q AS (
+  SELECT product_id, CAST(date_trunc('quarter', review_date) AS DATE) AS quarter, count(*) AS reviews,
+    avg(sentiment_score) AS avg_sentiment, avg(star_rating) AS avg_rating
+  FROM ({_sentiment_rows(_CURRENT)}) x
+  WHERE product_id IS NOT NULL AND star_rating IS NOT NULL AND review_body IS NOT NULL AND review_date IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, avg_sentiment <= -1e-9 AND coalesce(lag(avg_sentiment) OVER (PARTITION BY product_id ORDER BY quarter) > -1e-9, false) AS turned_negative
+FROM q
+"""
+
+MISLEADING_TOKENS_BY_RUN = f"""
+WITH l AS (
+  SELECT run_id, review_id, source_file, arg_max({{'s': score, 'l': label}}, (scored_at, score, label)) AS x
+  FROM prediction_log WHERE score IS NOT NULL GROUP BY ALL
+), j AS (
+  SELECT run_id, l.x.s > 0.5 AND l.x.l = 0 AS fp, l.x.s <= 0.5 AND l.x.l = 1 AS fn,
+    list_distinct({_tokens("regexp_replace(review_body, '[^\\x00-\\x7F]', '', 'g')")}) AS used
+  FROM l JOIN ({LATEST}) r USING (review_id)
+), runs AS (SELECT run_id, avg(CAST(fp OR fn AS INT)) AS rate FROM j GROUP BY run_id),
+t AS (SELECT run_id, fp, fn, unnest(used) AS token FROM j)
+SELECT run_id, token, count(*) AS reviews, count(*) FILTER (WHERE fp) AS false_positives, count(*) FILTER (WHERE fn) AS false_negatives,
+  avg(CAST(fp OR fn AS INT)) AS error_rate, avg(CAST(fp OR fn AS INT)) / nullif(any_value(rate), 0) AS lift
+FROM t JOIN runs USING (run_id) GROUP BY run_id, token
+"""

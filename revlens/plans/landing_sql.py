@@ -60,3 +60,14 @@ SELECT coalesce(m.file_name, l.file_name) AS file_name, coalesce(m.manifest_entr
   CASE WHEN m.file_name IS NULL THEN 'unlisted' WHEN l.file_name IS NULL THEN 'missing' ELSE 'ok' END AS status
 FROM m FULL JOIN l ON m.file_name = l.file_name
 """
+
+_HEADERS = r"SELECT file_name, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS names FROM landing_lines WHERE line_no = 1"
+
+LANDING_FILE_COLUMNS = f"""
+WITH h AS ({_HEADERS}),
+p AS (SELECT file_name, unnest(names) AS column_name, CAST(generate_subscripts(names, 1) AS INTEGER) AS position FROM h)
+SELECT *, CASE WHEN list_contains({_STANDARD}, column_name) THEN 'expected' ELSE 'extra' END AS status FROM p
+UNION ALL
+SELECT h.file_name, e.column_name, NULL, 'missing'
+FROM h, (SELECT unnest({_STANDARD}) AS column_name) e WHERE NOT list_contains(h.names, e.column_name)
+"""

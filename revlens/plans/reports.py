@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..functions.sentiment import Lexicon, sentiment_score
 from ..functions.text import word_count
 from ..operators import reports as ops
+from ..operators import trends
 from ..operators.cleaning import measure_reviews
+from ..operators.versions import latest_review_versions
 from ..sources import tables
 from .cleaning import cleaned_reviews
 
@@ -81,3 +83,20 @@ def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def lexicon_coverage_by_file(spark: SparkSession, root: str) -> DataFrame:
     """How many cleaned review bodies of each file the sentiment lexicon reaches."""
     return ops.lexicon_coverage_by_file(cleaned_reviews(spark, root), lexicon(spark, root))
+
+
+def verified_rating_gap_by_category(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
+    """Ratings of verified against unverified purchases in each product category."""
+    return ops.verified_rating_gap(_measured(spark, root, cleaned))
+
+
+def category_sentiment_correlation(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
+    """Whether the monthly sentiments of product categories rise and fall together."""
+    score = sentiment_score("review_body", lexicon(spark, root))
+    return trends.category_sentiment_correlation(_measured(spark, root, cleaned, score=score))
+
+
+def product_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment and rating of each product by quarter, and when its reviews turn negative."""
+    current = latest_review_versions(tables.landed_reviews(spark, root))
+    return trends.product_sentiment_trend(current, lexicon(spark, root))

@@ -68,3 +68,13 @@ SELECT source_file, count(*) AS reviews, count(*) FILTER (WHERE hits > 0) AS cov
   avg(CASE WHEN hits > 0 THEN 1.0 ELSE 0.0 END) AS coverage_share, avg(hits) AS mean_polar_terms
 FROM h GROUP BY source_file
 """
+
+VERIFIED_RATING_GAP_BY_CATEGORY = f"""
+WITH c AS (SELECT *, coalesce(verified_purchase = 'Y', false) AS v FROM ({CLEANED_REVIEWS}) x)
+SELECT product_category, count(*) FILTER (WHERE v) AS verified_reviews, count(*) FILTER (WHERE NOT v) AS unverified_reviews,
+  avg(star_rating) FILTER (WHERE v) AS verified_avg_rating, avg(star_rating) FILTER (WHERE NOT v) AS unverified_avg_rating,
+  avg(CAST(star_rating > 3 AS INT)) FILTER (WHERE v) AS verified_positive_share,
+  avg(CAST(star_rating > 3 AS INT)) FILTER (WHERE NOT v) AS unverified_positive_share,
+  avg(star_rating) FILTER (WHERE v) - avg(star_rating) FILTER (WHERE NOT v) AS rating_gap
+FROM c GROUP BY product_category
+"""

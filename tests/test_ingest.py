@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from revlens.functions.keys import content_digest
 from revlens.operators.cleaning import clean_reviews
-from revlens.plans import ingest, modeling
+from revlens.operators import features, profile
+from revlens.plans import ingest, modeling, profiling, streams
 from revlens.session import fresh_dir
-from revlens.sources import landing, tables
+from revlens.sources import archives, landing, tables
 from revlens.sources.commits import CommitLog
 from revlens.sources.review_table import COLUMNS, ReviewTable
 
@@ -115,3 +116,50 @@ def test_a_stopped_retraining_keeps_the_saved_model(spark, sf001, tmp_path, monk
     with pytest.raises(KeyboardInterrupt):
         modeling.train_review_classifier(spark, root)
     assert modeling.model_coefficients(spark, root).orderBy("index").collect() == before
+
+
+def test_feature_statistics_equal_a_full_refit(spark, sf001):
+    rows = {(r.stage, r.item): r for r in ingest.refresh_feature_statistics(spark, sf001).collect()}
+    table = ingest.stored_reviews(spark, sf001)
+    everything, old = table.read().cache(), clean_reviews(tables.landed_reviews(spark, sf001)).cache()
+    expected = {("category", r.product_category): (r.review_count, r.category_index) for r in features.category_index(everything).collect()}
+    hashed = features.hashed_term_counts(features.keyed(everything))
+    expected |= {(r.field, str(r.bucket)): (r.doc_freq, r.idf) for r in features.idf_weights(hashed, everything.count()).collect()}
+    assert rows.keys() == expected.keys()
+    assert all((r.row_count, r.value) == (expected[k][0], pytest.approx(expected[k][1])) for k, r in rows.items())
+    before = {r.product_category: r.review_count for r in features.category_index(old).collect()}
+    assert all(r.new_count == r.row_count - before.get(r.item, 0) for r in rows.values() if r.stage == "category")
+
+
+def test_lines_wait_for_their_header(spark, sf001, tmp_path):
+    lines = tables.landing_lines(spark, sf001)
+    late = lines.orderBy(F.desc("line_no"), "file_name").collect()
+    source, work = tmp_path / "source", str(tmp_path / "work")
+    for at in range(0, len(late), 150):
+        spark.createDataFrame(late[at : at + 150], lines.schema).coalesce(1).write.mode("append").parquet(str(source))
+        found = streams.stream_parse_landing_lines(spark, sf001, source=str(source), work=work, max_files=1)
+    expected = landing.parse_landing_lines(lines)
+    assert same(found, expected) and found.count() == expected.count()
+    malformed = spark.read.parquet(f"{work}/output/malformed").drop("batch")
+    assert same(malformed, landing.quarantine_malformed_lines(lines)) and not malformed.isEmpty()
+
+
+def test_profiles_add_up(spark, sf001, tmp_path):
+    folder, landed = str(tmp_path), tables.landed_reviews(spark, sf001)
+    unpacked = archives.read_archived_reviews(tables.review_archives(spark, sf001))
+    # Some landed rows bear the name of an archive's member.
+    member = unpacked.first().source_file
+    landed = landed.withColumn("source_file", F.when(F.col("source_file") < "reviews_b", member).otherwise(F.col("source_file")))
+    landed.write.parquet(tables.table_path(folder, "landed_reviews"))
+    tables.review_archives(spark, sf001).write.parquet(tables.table_path(folder, "review_archives"))
+    everything = landed.unionByName(unpacked.drop("archive_name", "line_no"), allowMissingColumns=True).cache()
+    columns = [c for c in profile.profile(everything).columns if c != "source_file"]
+    for _ in range(2):
+        found = profiling.refresh_landing_profile(spark, folder, f"{folder}/profiles").cache()
+        assert same(found.where("source_file is not null").select("source_file", *columns), profile.profile(everything))
+        assert same(found.where("source_file is null").select(*columns), profile.profile(everything, by=[]))
+        rated = profile.coerce_for_profile(everything)
+        want = {r[0]: r[1:] for r in rated.groupBy("source_file").agg(F.avg("star_rating"), F.stddev("star_rating")).collect()}
+        want[None] = tuple(rated.agg(F.avg("star_rating"), F.stddev("star_rating")).first())
+        for r in found.collect():
+            assert (r.avg_rating, r.stddev_rating) == pytest.approx(want[r.source_file])

@@ -47,19 +47,20 @@ def test_damaged_archives_land_nothing(spark):
 
 def test_members_of_one_name_both_land(spark):
     folder = fresh_dir(spark, "landing")
-    rows = table(spark, [("one.zip", zipped({"r.tsv": "first"})), ("two.zip", zipped({"r.tsv": "second"}))]).coalesce(1)
-    landed = {r.archive_name: r.member_name for r in archives.land_archives(rows, folder).collect()}
-    assert local(folder, landed["one.zip"]) == "first" and local(folder, landed["two.zip"]) == "second"
+    texts = {f"{i}.zip": f"text {i}" for i in range(12)}
+    rows = table(spark, [(name, zipped({"sub/r.tsv": text})) for name, text in texts.items()]).repartition(12)
+    assert {(r.archive_name, r.member_name) for r in archives.land_archives(rows, folder).collect()} == {(name, "sub/r.tsv") for name in texts}
+    assert all(local(folder, f"{name}/sub/r.tsv") == text for name, text in texts.items())
 
 
 def test_storage_errors_stop_the_landing_and_a_rerun_lands_all(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
-    (folder / "sub").write_text("a file where a folder is needed")
+    (folder / "one.zip").write_text("a file where a folder is needed")
     rows = table(spark, [("one.zip", zipped({"sub/r.tsv": "text"}))])
-    with pytest.raises(Exception, match="sub"):
+    with pytest.raises(Exception, match="one.zip"):
         archives.land_archives(rows, str(folder)).collect()
-    (folder / "sub").rename(tmp_path / "sub")
+    (folder / "one.zip").rename(tmp_path / "sub")
     assert [r.status for r in archives.land_archives(rows, str(folder)).collect()] == ["landed"]
 
 
