@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.ordered import prefix_sums
 from .storage import stored
 
 MAX_SETS = 10_000
@@ -107,6 +108,52 @@ def quotas_by_weight(totals: dict, weights: list[float], total: float, passes: i
     return dict(zip(order, share_out(total, own, [passes * totals[s] for s in order])))
 
 
+def _routed(spark: SparkSession, found: list, quotas: dict | None, weights: tuple, share: float, passes: int) -> DataFrame:
+    """The plan of ``mix`` by a min-cost flow: each set's words, flow and target."""
+    sets = sorted(((tuple(r["_set"]), r.words) for r in found), key=lambda x: [(s is None, s or "") for s in x[0]])
+    if quotas is None:
+        totals: dict = {}
+        for own, words in sets:
+            for s in own:
+                totals[s] = totals.get(s, 0) + words
+        quotas = quotas_by_weight(totals, list(weights), share * sum(w for _, w in sets), passes)
+    flow = route(sets, {s: round(q) for s, q in quotas.items()}, passes)
+    return spark.createDataFrame(
+        [(list(own), words, sum(given.values()), float(quotas.get(own[0], 0.0)) if own else None) for (own, words), given in zip(sets, flow)],
+        "_set array<string>, _all long, _flow long, mix_target double",
+    )
+
+
+def _apart(sums: DataFrame, quotas: dict | None, weights: tuple, share: float, passes: int) -> DataFrame:
+    """The plan of ``mix`` when no document has two sources, for any number of them.
+
+    No words can then move between quotas, so each source's flow is its quota, or
+    all its words as often as they may be used.
+    """
+    spark = sums.sparkSession
+    own = sums.groupBy("_set").agg(F.sum("_words").alias("_all")).withColumn("_source", F.get("_set", F.lit(0)))
+    most = passes * F.col("_all")
+    if quotas is not None:
+        wanted = spark.createDataFrame([(s, float(q)) for s, q in quotas.items()], "_name string, _quota double")
+        own = own.join(wanted, F.col("_source").eqNullSafe(F.col("_name")), "left")
+        target = F.coalesce("_quota", F.lit(0.0))
+    else:
+        order = F.struct(F.col("_source").isNull().alias("last"), "_source")
+        own = prefix_sums(own.where(F.size("_set") > 0).withColumns({"_order": order, "_one": F.lit(1)}), [], "_order", ["_one"])
+        own = stored(own.withColumn("_weight", F.get(F.array(*map(F.lit, map(float, weights))), (F.col("_one_before") % len(weights)).cast("int"))), "mix")
+        total, full, level = share * (own.agg(F.sum("_all")).first()[0] or 0), -1, 0.0
+        while True:
+            # Sources that would get more than they may keep their limit; the others share the rest.
+            above = most <= level * F.col("_weight")
+            now = own.agg(F.count_if(above).alias("n"), F.sum(F.when(above, most)).alias("kept"), F.sum(F.when(~above, F.col("_weight"))).alias("open")).first()
+            if now.n == full or not now.open:
+                break
+            full, level = now.n, (total - (now.kept or 0)) / now.open
+        target = F.least(most, level * F.col("_weight")) if now.open else most
+    own = own.withColumn("mix_target", target.cast("double"))
+    return stored(own.select("_set", "_all", F.least(most, F.round("mix_target")).cast("long").alias("_flow"), "mix_target"), "mix")
+
+
 def mix(
     docs: DataFrame, size: Column, sources: Column, quotas=None, weights=(3, 1, 2),
     share: float = 1.5, passes: int = 2, seed: int = 17, key: str = "doc_id",
@@ -119,7 +166,8 @@ def mix(
     ``mix_target``, the quota of the first source. The same rows always give
     the same choice. Documents without words are taken in the first pass if
     their place in the order is. Only sums by set of sources, at most
-    ``MAX_SETS``, reach the driver; more sets raise an error.
+    ``MAX_SETS``, reach the driver. More sets are planned in Spark if no document
+    has two sources, and else raise an error.
     """
     spark = docs.sparkSession
     docs = docs.drop("mix_target", "_start", "_all", "_flow").withColumns(
@@ -131,22 +179,14 @@ def mix(
     sums = stored(docs.groupBy("_set", "_bucket").agg(F.sum("mix_size").alias("_words")), "mix")
     found = sums.groupBy("_set").agg(F.sum("_words").alias("words")).limit(MAX_SETS + 1).collect()
     if len(found) > MAX_SETS:
-        raise ValueError(f"more than {MAX_SETS} sets of sources; group the sources first")
-    sets = sorted(((tuple(r["_set"]), r.words) for r in found), key=lambda x: [(s is None, s or "") for s in x[0]])
-    if quotas is None:
-        totals: dict = {}
-        for own, words in sets:
-            for s in own:
-                totals[s] = totals.get(s, 0) + words
-        quotas = quotas_by_weight(totals, list(weights), share * sum(w for _, w in sets), passes)
-    flow = route(sets, {s: round(q) for s, q in quotas.items()}, passes)
-    plan = spark.createDataFrame(
-        [(list(own), words, sum(given.values()), float(quotas.get(own[0], 0.0)) if own else None) for (own, words), given in zip(sets, flow)],
-        "_set array<string>, _all long, _flow long, mix_target double",
-    )
+        if not sums.where(F.size("_set") > 1).isEmpty():
+            raise ValueError(f"more than {MAX_SETS} sets of overlapping sources; group the sources first")
+        plan = _apart(sums, quotas, weights, share, passes)
+    else:
+        plan = stored(_routed(spark, found, quotas, weights, share, passes), "mix")
     earlier = Window.partitionBy("_set").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.select("_set", "_bucket", F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_start"))
-    starts = stored(starts.join(F.broadcast(plan), "_set"), "mix")
+    starts = stored(starts.join(plan, "_set"), "mix")
     before = Window.partitionBy("_set", "_bucket").orderBy("_draw", key, "mix_size").rowsBetween(Window.unboundedPreceding, -1)
     # A document is taken in a pass if its middle word lies within the flow.
     middle = F.col("_start") + F.coalesce(F.sum("mix_size").over(before), F.lit(0)) + F.col("mix_size") / 2

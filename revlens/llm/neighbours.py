@@ -137,7 +137,7 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_i
 
     Columns query_id, rank (from 1), vec_id and score; ties go to the smaller
     id, and a row is no neighbour of its own id. Vectors that are null, zero or
-    not finite take no part, nor do those of another length than most. Copies
+    not finite take no part. Vectors are compared with those of their length. Copies
     of one vector are searched once and are represented by their k + 1 smallest
     ids, more than which no answer can hold.
     """
@@ -145,14 +145,19 @@ def nearest(index: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec_i
     ship_package(spark)
     narrow = lambda df: df.where(usable(F.col(vector)) & F.col(key).isNotNull()).select(F.col(key).alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"))
     index, queries = narrow(index), narrow(queries)
-    length = index.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    columns = "query_id long, rank int, vec_id long, score double"
-    if length is None:
-        return spark.createDataFrame([], columns)
-    same = F.size("vector") == length["length"]
+    lengths = [r[0] for r in index.select(F.size("vector")).distinct().collect()]
+    found = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for length in sorted(lengths):
+        same = F.size("vector") == length
+        found = found.union(_nearest(index.where(same), queries.where(same), k))
+    return found
+
+
+def _nearest(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``nearest`` for columns vec_id and vector, all of one length."""
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    index = stored(index.where(same).distinct().withColumn("n", F.row_number().over(copies)).where(F.col("n") <= k + 1).drop("n"), "vectors")
-    queries = stored(queries.where(same).distinct(), "queries")
+    index = stored(index.distinct().withColumn("n", F.row_number().over(copies)).where(F.col("n") <= k + 1).drop("n"), "vectors")
+    queries = stored(queries.distinct(), "queries")
     asked = stored(queries.groupBy("vector").agg(F.min("vec_id").alias("vec_id")), "asked")
 
     total = index.count()

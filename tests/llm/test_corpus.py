@@ -154,3 +154,24 @@ def test_pipeline_stages(spark, tmp_path):
     assert corpus_pipeline.drop_near_copies(spark, copies, str(tmp_path)).where("doc_id in (1000, 1001)").count() == 1
     out = corpus_pipeline.run(spark, str(tmp_path))
     assert {"doc_id", "token_ids", "decoded"} <= set(out.columns) and out.count() > 0
+
+
+def test_mix_of_more_sources_than_are_routed(spark, monkeypatch):
+    draw = random.Random(12)
+    rows = [(i, draw.choice([None, *map(str, range(40))]), draw.randint(0, 9) ** 3) for i in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    for quotas in (None, {"3": 500, None: 90, "7": 10**7}):
+        mixed = lambda: sorted(map(tuple, mixing.mix(docs, F.col("size"), F.array("source"), quotas).select("doc_id", "mix_copies", F.round("mix_target", 6)).collect()))
+        routed = mixed()
+        with monkeypatch.context() as fewer:
+            fewer.setattr(mixing, "MAX_SETS", 5)
+            assert mixed() == routed
+            with pytest.raises(ValueError):
+                mixing.mix(docs, F.col("size"), F.array("source", F.lit("all")))
+
+
+def test_vectors_meet_those_of_their_length(spark):
+    rows = [(i, [float(i), 1.0][: 1 + i % 2]) for i in range(1, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table, table.where("vec_id in (1, 2)"), 2).collect()
+    assert {(r.query_id, r.rank, r.vec_id) for r in found} == {(1, 1, 7), (1, 2, 5), (2, 1, 8), (2, 2, 6)}
