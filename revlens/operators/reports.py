@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parse import flag_keep_null
-from ..functions.sentiment import Lexicon, polar_term_count, sentiment_score
+from ..functions.sentiment import Lexicon, sentiment_score
 from ..functions.text import word_count
 
 
@@ -19,17 +19,6 @@ def _positive():
     return F.col("star_rating") > 3
 
 
-def with_measures(cleaned: DataFrame, lexicon: Lexicon | None = None) -> DataFrame:
-    """Add headline and body word counts, and sentiment when a lexicon is given."""
-    cols = {
-        "review_headline_word_count": word_count("review_headline"),
-        "review_body_word_count": word_count("review_body"),
-    }
-    if lexicon is not None:
-        cols["sentiment_score"] = sentiment_score("review_body", lexicon)
-    return cleaned.withColumns(cols)
-
-
 def avg_words_by_rating(cleaned: DataFrame, words=None) -> DataFrame:
     """Mean body word count at each star rating, ascending by rating.
 
@@ -72,47 +61,25 @@ CORRELATION_MEASURES = [
 ]
 
 
-def review_measures(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """One narrow row per cleaned review: rating, vote counts, verified flag
-    (1 for Y, null for null, else 0), sentiment and word counts, all numeric.
-
-    Reports that need several of these read this table instead of the text."""
-    m = with_measures(cleaned, lexicon).withColumn("verified_purchase", flag_keep_null("verified_purchase"))
-    rating = ["star_rating"] if "star_rating" in cleaned.columns else []
-    return m.select(*rating, *[F.col(c).cast("double").alias(c) for c in CORRELATION_MEASURES])
+def correlation_measures(lexicon: Lexicon) -> dict:
+    """The measures that are not columns of cleaned reviews as they are: verified flag
+    (1 for Y, null for null, else 0), sentiment and word counts."""
+    return {
+        "verified_purchase": flag_keep_null("verified_purchase"),
+        "sentiment_score": sentiment_score("review_body", lexicon),
+        "review_headline_word_count": word_count("review_headline"),
+        "review_body_word_count": word_count("review_body"),
+    }
 
 
-def correlation_matrix(cleaned: DataFrame, lexicon: Lexicon, measures=CORRELATION_MEASURES) -> DataFrame:
+def correlation_from_measures(m: DataFrame, measures=CORRELATION_MEASURES) -> DataFrame:
     """Pearson correlation of every ordered pair of measures, as (col_x, col_y, r).
 
     Rows with a null in any measure are dropped first. r is null when a measure
     is constant or fewer than two rows remain. One aggregation computes all
     pairs.
     """
-    # Incomplete rows are dropped on the source columns, before the costly
-    # text measures are computed (each measure is null only when its source is).
-    sources = {
-        "helpful_votes": "helpful_votes",
-        "total_votes": "total_votes",
-        "verified_purchase": "verified_purchase",
-        "sentiment_score": "review_body",
-        "review_headline_word_count": "review_headline",
-        "review_body_word_count": "review_body",
-    }
-    nullable = [sources[c] for c in measures if c not in ("review_headline_word_count", "review_body_word_count")]
-    complete = cleaned.na.drop(subset=sorted(set(nullable)))
-    return correlation_from_measures(review_measures(complete, lexicon), measures, drop_incomplete=False)
-
-
-def correlation_from_measures(m: DataFrame, measures=CORRELATION_MEASURES, drop_incomplete: bool = True) -> DataFrame:
-    """The correlation report over a table of numeric measure columns.
-
-    ``drop_incomplete`` drops rows with a null measure; callers whose rows are
-    already complete turn it off, since a filter on computed measures would be
-    pushed below their computation and evaluate them twice."""
-    m = m.select(*[F.col(c).cast("double").alias(c) for c in measures])
-    if drop_incomplete:
-        m = m.na.drop()
+    m = m.select(*[F.col(c).cast("double").alias(c) for c in measures]).na.drop()
     aggs = []
     for i, x in enumerate(measures):
         aggs.append(F.stddev_samp(x).alias(f"sd_{i}"))
@@ -177,11 +144,11 @@ def category_label_balance(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_by_category(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
+def sentiment_by_category(cleaned: DataFrame, score: str = "score") -> DataFrame:
     """Mean sentiment, mean rating and favourable share per product category."""
     return cleaned.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("reviews"),
-        F.avg(sentiment_score("review_body", lexicon)).alias("avg_sentiment"),
+        F.avg(score).alias("avg_sentiment"),
         F.avg("star_rating").alias("avg_rating"),
         F.avg(_positive().cast("double")).alias("positive_share"),
     )
@@ -200,9 +167,8 @@ def monthly_review_volume(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def review_length_by_category(cleaned: DataFrame) -> DataFrame:
+def review_length_by_category(cleaned: DataFrame, words: str = "words") -> DataFrame:
     """Minimum, maximum and mean body length in words per product category."""
-    words = word_count("review_body")
     return cleaned.groupBy("product_category").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.min(words).alias("min_body_words"),
@@ -211,13 +177,13 @@ def review_length_by_category(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def body_length_quantiles(cleaned: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def body_length_quantiles(cleaned: DataFrame, words: str = "words", accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of body words per star rating.
 
     The sketch keeps rank error below 1/accuracy of the rows and returns values
     that occur in the data.
     """
-    q = F.percentile_approx(word_count("review_body"), [0.5, 0.9, 0.99], accuracy)
+    q = F.percentile_approx(words, [0.5, 0.9, 0.99], accuracy)
     return (
         cleaned.groupBy("star_rating")
         .agg(F.count(F.lit(1)).alias("reviews"), q.alias("_q"))
@@ -236,12 +202,11 @@ def preview_rows(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
     return (df.orderBy(*order_by) if order_by else df).limit(n)
 
 
-def lexicon_coverage_by_file(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
+def lexicon_coverage_by_file(cleaned: DataFrame, polar_terms: str = "polar_terms") -> DataFrame:
     """Per source file: cleaned reviews, those whose body holds at least one polar
     lexicon term, their share, and the mean number of polar terms per body."""
-    hits = polar_term_count("review_body", lexicon)
     return (
-        cleaned.select("source_file", hits.alias("_hits"))
+        cleaned.select("source_file", F.col(polar_terms).alias("_hits"))
         .groupBy("source_file")
         .agg(
             F.count(F.lit(1)).alias("reviews"),

@@ -11,8 +11,7 @@ from ..operators import evaluation, reports
 from ..session import fresh_dir
 from ..sources import tables
 from ..sources.sinks import write_table
-from .cleaning import cleaned_reviews
-from .reports import lexicon
+from .reports import measured_reviews
 
 REPORTS = [
     "avg_words_by_rating",
@@ -30,7 +29,7 @@ def publish_review_reports(spark: SparkSession, root: str, dest: str | None = No
     dest = dest or fresh_dir(spark, "reports")
     # Four reports share one narrow table of numeric measures per review,
     # checkpointed once; the review text is read a single time.
-    measures = reports.review_measures(cleaned_reviews(spark, root), lexicon(spark, root)).checkpoint(eager=True)
+    measures = measured_reviews(spark, root).checkpoint(eager=True)
     scored = evaluation.distinct_scored(tables.prediction_log(spark, root))
     built = {
         "avg_words_by_rating": reports.avg_words_by_rating(measures, words="review_body_word_count"),

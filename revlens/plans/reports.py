@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..functions.sentiment import Lexicon, sentiment_score
+from ..functions.sentiment import Lexicon, polar_term_count, sentiment_score
 from ..functions.text import word_count
 from ..operators import reports as ops
 from ..operators import trends
 from ..operators.cleaning import measure_reviews
 from ..operators.versions import latest_review_versions
 from ..sources import tables
-from .cleaning import cleaned_reviews
 
 
 def lexicon(spark: SparkSession, root: str) -> Lexicon:
@@ -26,6 +26,12 @@ def _measured(spark: SparkSession, root: str, cleaned: DataFrame | None, **measu
     return measure_reviews(tables.landed_reviews(spark, root), **measures)
 
 
+def measured_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """One narrow row for each cleaned review: its rating and the six correlated measures."""
+    measured = _measured(spark, root, None, **ops.correlation_measures(lexicon(spark, root)))
+    return measured.select("star_rating", *[F.col(c).cast("double").alias(c) for c in ops.CORRELATION_MEASURES])
+
+
 def avg_words_by_rating(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
     """Average review-body length in words at each star rating."""
     return ops.avg_words_by_rating(_measured(spark, root, cleaned, words=word_count("review_body")), words="words")
@@ -44,7 +50,7 @@ def word_count_distribution(spark: SparkSession, root: str, cleaned: DataFrame |
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlations among six review measures."""
-    return ops.correlation_matrix(cleaned_reviews(spark, root), lexicon(spark, root))
+    return ops.correlation_from_measures(measured_reviews(spark, root))
 
 
 def rating_distribution_by_file(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
@@ -64,7 +70,8 @@ def category_label_balance(spark: SparkSession, root: str, cleaned: DataFrame |
 
 
 def sentiment_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return ops.sentiment_by_category(cleaned_reviews(spark, root), lexicon(spark, root))
+    """Sentiment and ratings across product categories."""
+    return ops.sentiment_by_category(_measured(spark, root, None, score=sentiment_score("review_body", lexicon(spark, root))))
 
 
 def monthly_review_volume(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:
@@ -72,17 +79,19 @@ def monthly_review_volume(spark: SparkSession, root: str, cleaned: DataFrame | N
 
 
 def review_length_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return ops.review_length_by_category(cleaned_reviews(spark, root))
+    """Body lengths in words for each product category."""
+    return ops.review_length_by_category(_measured(spark, root, None, words=word_count("review_body")))
 
 
 def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of body words per star rating."""
-    return ops.body_length_quantiles(cleaned_reviews(spark, root))
+    return ops.body_length_quantiles(_measured(spark, root, None, words=word_count("review_body")))
 
 
 def lexicon_coverage_by_file(spark: SparkSession, root: str) -> DataFrame:
     """How many cleaned review bodies of each file the sentiment lexicon reaches."""
-    return ops.lexicon_coverage_by_file(cleaned_reviews(spark, root), lexicon(spark, root))
+    terms = polar_term_count("review_body", lexicon(spark, root))
+    return ops.lexicon_coverage_by_file(_measured(spark, root, None, polar_terms=terms))
 
 
 def verified_rating_gap_by_category(spark: SparkSession, root: str, cleaned: DataFrame | None = None) -> DataFrame:

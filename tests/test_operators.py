@@ -149,7 +149,7 @@ def test_correlation_null_for_constant_column(spark):
     rows = [("Y", 1, 5, f"good {'x ' * i}", "h") for i in range(5)]
     df = spark.createDataFrame(rows, "verified_purchase string, helpful_votes int, total_votes int, review_body string, review_headline string")
     lex = Lexicon(polar={"good": 0.7})
-    r = {(x.col_x, x.col_y): x.r for x in reports.correlation_matrix(df, lex).collect()}
+    r = {(x.col_x, x.col_y): x.r for x in reports.correlation_from_measures(df.withColumns(reports.correlation_measures(lex))).collect()}
     assert len(r) == 36
     assert r[("total_votes", "helpful_votes")] is None
     assert r[("review_body_word_count", "review_body_word_count")] == 1.0

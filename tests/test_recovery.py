@@ -85,7 +85,8 @@ def test_review_table_takes_a_second_landing(spark, sf001, tmp_path):
         part.write.parquet(f"{tmp_path}/{name}/landed_reviews.parquet")
     merged = fresh_dir(spark, "merged")
     profiling.latest_review_versions(spark, f"{tmp_path}/one", merged)
-    got = profiling.latest_review_versions(spark, f"{tmp_path}/two", merged)
+    for part in ("two", "one", "two"):  # only the first is new
+        got = profiling.latest_review_versions(spark, f"{tmp_path}/{part}", merged)
     expected = profiling.latest_review_versions(spark, f"{tmp_path}/all")
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
