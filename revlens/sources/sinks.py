@@ -18,6 +18,8 @@ from ..session import fresh_dir, path_exists
 
 PROGRESS_FOLDER = "_completed_files"
 FILES_AT_ONCE = 16
+# Every group of files reads the input again, so many files make larger groups.
+MOST_GROUPS = 4
 PROGRESS_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
 
 
@@ -35,12 +37,13 @@ def write_by_source_file(
     files: DataFrame,
     resume: bool = False,
     partition_col: str = "source_file",
-    files_at_once: int = FILES_AT_ONCE,
+    files_at_once: int | None = None,
 ) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_col`` and log the files done.
 
-    Files are written and logged ``files_at_once`` at a time, so a run that is
-    stopped loses no more than that many.
+    Files are written and logged ``files_at_once`` at a time, or by default 16 or a
+    quarter of them, whichever is more. A run that is stopped loses no more than one
+    group, and the input is read four times at most, however many files it has.
 
     ``files`` lists every source file the input covers (one column named like
     ``partition_col``); files whose rows are all dropped are logged too.
@@ -51,6 +54,7 @@ def write_by_source_file(
     # Both lists hold at most one name per source file.
     done = {r[0] for r in completed_files(spark, dest).collect()} if resume else set()
     names = sorted({r[0] for r in files.select(partition_col).distinct().collect()} - done)
+    files_at_once = files_at_once or max(FILES_AT_ONCE, -(-len(names) // MOST_GROUPS))
     for at in range(0, max(1, len(names)), files_at_once):
         group = names[at : at + files_at_once]
         (

@@ -53,6 +53,21 @@ def test_members_of_one_name_both_land(spark):
     assert all(local(folder, f"{name}/sub/r.tsv") == text for name, text in texts.items())
 
 
+def test_members_of_one_stored_archive_are_unpacked_in_separate_tasks(spark, tmp_path):
+    (tmp_path / "in box").mkdir()
+    texts = {f"part {i}.tsv": f"review_id\nR{i}\nR{i}é" for i in range(40)} | {"empty.tsv": ""}
+    (tmp_path / "in box" / "all.zip").write_bytes(zipped(texts))
+    (tmp_path / "in box" / "broken.zip").write_bytes(zipped(texts)[:-30])
+    found = archives.stored_archives(spark, str(tmp_path))
+    folder = fresh_dir(spark, "landing")
+    got = {(r.archive_name, r.member_name): r.data_lines for r in archives.land_archives(found, folder).collect()}
+    assert got == {("in box/all.zip", name): 2 if text else 0 for name, text in texts.items()} | {("in box/broken.zip", None): None}
+    assert all(local(folder, f"in box%2Fall.zip/{name}".replace("in box", "in%20box")) == text for name, text in texts.items())
+    lines = archives.archive_lines(found)
+    assert lines.select(F.spark_partition_id()).distinct().count() > 1
+    assert sorted(r.review_id for r in archives.read_archived_reviews(found).collect()) == sorted(f"R{i}{end}" for i in range(40) for end in ("", "é"))
+
+
 def test_storage_errors_stop_the_landing_and_a_rerun_lands_all(spark, tmp_path):
     folder = tmp_path / "landing"
     folder.mkdir()
