@@ -19,7 +19,11 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are more likely ordinary than toxic."""
+    """Documents that are more likely ordinary than toxic.
+
+    Null and empty texts hold no toxic word and stay, as do repeated rows. Without
+    labels of both kinds all documents get the share of toxic labels.
+    """
     model = toxicity.fit(docs, read_documents(spark, root, "labels"))
     return toxicity.score(docs.select(*COLUMNS), model).where("toxicity < 0.5").select(*COLUMNS)
 
@@ -50,13 +54,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that a weighted mix of the sources takes, as often as it does."""
+    """The documents that a weighted mix of the sources takes, as often as it does.
+
+    Documents without a source form a source of their own. Null and empty texts
+    have no words, so they come at most once for each pass over their source.
+    """
     mixed = mixing.mix(docs.select(*COLUMNS), mixing.word_count(F.col("text")), F.array("source"))
     return mixed.select(*COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col("mix_copies")))).select(*COLUMNS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str, tokenizers: str | None = None) -> DataFrame:
-    """Token ids of every document, with the text they decode to."""
+    """Token ids of every document, with the text they decode to. Null texts are
+    encoded as empty ones, which have no ids; repeated rows return as often."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return word_bpe.encode(docs.select("doc_id", "source", "text"), path, decoded="decoded")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .mixing import word_count
-from .storage import stored
+from .storage import set_aside, stored
 
 MIN_WORDS = 50
 # A key is frequent if it holds more than one in this many rows.
@@ -99,6 +99,9 @@ def repeated_positions(runs: DataFrame) -> DataFrame:
     return runs.select("pos").limit(0) if out is None else out.distinct()
 
 
+HELPERS = ("_id", "_text_key", "_cut_id", "_cut_key", "_keep", "_last")
+
+
 def _without(lines: Column) -> Column:
     """The lines outside the cuts: those before each cut line, then the rest."""
     kept = F.flatten(F.transform("_keep", lambda k: F.slice(lines, k["start"] + 1, k["lines"])))
@@ -115,7 +118,8 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str
     repeat both key and text count as one document and keep the same lines.
     Rows with a null key come first; null texts stay null.
     """
-    whole = docs.drop("removed_lines", "_keep", "_last").withColumns({"_id": F.col(key), "_text_key": F.xxhash64(text)})
+    docs, back = set_aside(docs, HELPERS)
+    whole = docs.drop("removed_lines", "_keep", "_last", "_cut_id", "_cut_key").withColumns({"_id": F.col(key), "_text_key": F.xxhash64(text)})
     runs = _numbered_runs(whole.select("_id", "_text_key", F.col(text).alias("_text")), min_words)
     cut = runs.join(repeated_positions(runs), "pos").select("_id", "_text_key", "line_no")
     previous = F.coalesce(F.lag("line_no").over(Window.partitionBy("_id", "_text_key").orderBy("line_no")), F.lit(-1))
@@ -130,4 +134,4 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, key: str
     return joined.withColumns({
         text: F.when(F.col("_last").isNull(), F.col(text)).otherwise(_without(F.split(text, "\n"))),
         "removed_lines": F.coalesce("removed_lines", F.lit(0)),
-    }).drop("_id", "_text_key", "_cut_id", "_cut_key", "_keep", "_last")
+    }).drop(*HELPERS).withColumnsRenamed(back)

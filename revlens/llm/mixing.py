@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.ordered import prefix_sums
-from .storage import stored
+from .storage import set_aside, stored
 
 MAX_SETS = 10_000
 ROWS_A_BUCKET = 2_000
+HELPERS = ("_set", "_bucket", "_draw", "_start", "_all", "_flow", "_middle")
 
 
 def word_count(text: Column) -> Column:
@@ -170,6 +171,7 @@ def mix(
     has two sources, and else raise an error.
     """
     spark = docs.sparkSession
+    docs, back = set_aside(docs, HELPERS)
     docs = docs.drop("mix_target", "_start", "_all", "_flow").withColumns(
         {"mix_size": size, "_set": F.array_sort(F.array_distinct(F.coalesce(sources, F.array().cast("array<string>"))))}
     )
@@ -193,5 +195,5 @@ def mix(
     taken = sum(((F.col("_middle") + n * F.col("_all") < F.col("_flow")).cast("int") for n in range(passes)), F.lit(0))
     return (
         docs.join(starts, ["_set", "_bucket"]).withColumn("_middle", middle).withColumn("mix_copies", taken)
-        .drop("_set", "_bucket", "_draw", "_start", "_all", "_flow", "_middle")
+        .drop(*HELPERS).withColumnsRenamed(back)
     )

@@ -19,14 +19,15 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from .storage import stored
 
 FIT_ROWS = 8_000
-FIT_CHARS = 20_000
 MAX_CACHED_WORDS = 150_000
 # A window is its word five times over: a frame too short for the format to
 # compress would have the same length with any dictionary.
@@ -36,6 +37,11 @@ SHORTEST_STEM = 4
 LONGEST_STEM = 32
 # How much larger the share of toxic texts with a stem must be than that of ordinary ones.
 CONTRAST = 5
+# Toxic texts that must have it, in number and as a share.
+FEWEST_TEXTS, LEAST_SHARE = 5, 0.03
+TOXIC_BYTES, ORDINARY_BYTES = 4096, 8192
+# Savings in bytes that may mark a toxic window.
+LEAST_SAVINGS = range(1, 10)
 # Positions this close to a dictionary's end are never matched.
 TAIL = b"\0" * 16
 WORD = re.compile(r"\w+")
@@ -80,17 +86,26 @@ def _stems(text: str | None) -> set[str]:
     return {w[:end] for w in set(_words(text)) for end in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)}
 
 
-def _toxic_stems(toxic: list[str], ordinary: list[str]) -> dict:
-    """Stems characteristic of toxic texts, with the number of texts that have
-    them. Of stems that start one another and are as frequent, the longest stays."""
-    counts = Counter(s for t in toxic for s in _stems(t))
-    counts = {s: n for s, n in counts.items() if n >= max(5, 0.03 * len(toxic))}
-    common = Counter(s for t in ordinary for s in _stems(t) & counts.keys())
-    found = {s: n for s, n in counts.items() if n * max(1, len(ordinary)) > CONTRAST * common[s] * len(toxic)}
+def _toxic_stems(counts: dict, common: dict, toxic: int, ordinary: int) -> dict:
+    """Stems characteristic of toxic texts, with the number of texts that have them.
+
+    ``counts`` and ``common`` say how many of the ``toxic`` and the ``ordinary``
+    texts have a stem. Of stems that start one another and are as frequent, the
+    longest stays.
+    """
+    found = {
+        s: n for s, n in counts.items()
+        if n >= max(FEWEST_TEXTS, LEAST_SHARE * toxic) and n * max(1, ordinary) > CONTRAST * common.get(s, 0) * toxic
+    }
     same = {s[:-1] for s, n in found.items() if found.get(s[:-1]) == n}
     return {s: n for s, n in found.items() if s not in same}
 
 
+def _ordinary_words(text: str | None, toxic: dict) -> set[str]:
+    """The words of a text that begin with no toxic stem."""
+    return {w for w in set(_words(text)) if not any(w[:end] in toxic for end in range(SHORTEST_STEM, len(w) + 1))}
+
+
 def _dictionary(counts: dict, size: int) -> bytes:
     """The commonest words up to ``size`` bytes, commonest last, where matches are cheapest."""
     out, used = [], 0
@@ -130,31 +145,25 @@ class _Savings(dict):
         return list(map(self.__getitem__, _words(text)))
 
 
-def _candidates(build: list[tuple], rest: list[tuple], share: float) -> list[ToxicityModel]:
-    """Models with dictionaries from ``build``, one for each saving that may mark
-    a toxic window, weighted by the windows of ``rest``. A single one that gives
-    ``share`` to every text if the labels allow no more."""
-    toxic = _toxic_stems([t for t, label in build if label], [t for t, label in build if not label])
-    ordinary = Counter(w for t, label in build if not label for w in set(_words(t)))
-    ordinary = {w: n for w, n in ordinary.items() if n > 1 and not any(w[:end] in toxic for end in range(SHORTEST_STEM, len(w) + 1))}
-    model = ToxicityModel(_dictionary(toxic, 4096), _dictionary(ordinary, 8192), chances=(share,))
-    if not toxic or len({bool(label) for _, label in rest}) < 2:
-        return [model]
-    savings = _Savings(model.toxic, model.ordinary)
-    saved = [np.array([s for t, label in rest if bool(label) == kind for s in savings.of(t)], int) for kind in (False, True)]
+def _windows(saved: list[int]) -> list[int]:
+    """All windows, and those that save at least each of ``LEAST_SAVINGS``."""
+    return [len(saved)] + [int((np.array(saved, int) >= least).sum()) for least in LEAST_SAVINGS]
+
+
+def _candidates(model: ToxicityModel, usual: list[int], toxic: list[int]) -> list[ToxicityModel]:
+    """One model for each saving that may mark a toxic window, weighted by the
+    ``_windows`` of ordinary and of toxic texts."""
     out = []
-    for least in range(1, 10):
-        usual, high = (((s >= least).sum() + 1) / (len(s) + 1) for s in saved)
-        high = max(usual, high)
-        out.append(replace(model, saving=least, gain=float(np.log(high / usual)), loss=float(high - usual)))
+    for at, least in enumerate(LEAST_SAVINGS, start=1):
+        low, high = ((n[at] + 1) / (n[0] + 1) for n in (usual, toxic))
+        high = max(low, high)
+        out.append(replace(model, saving=least, gain=float(np.log(high / low)), loss=float(high - low)))
     return out
 
 
 def _calibrated(models: list[ToxicityModel], evidence: list[list[float]], labels: list[int], share: float) -> ToxicityModel:
     """The model that tells the labels best, with its chances. ``evidence`` has
     a row for each label and a column for each model."""
-    if len(models) == 1:
-        return models[0]
     best = None
     for model, found in zip(models, np.array(evidence).T):
         # Neighbouring levels are merged until the share of toxic texts rises with the evidence.
@@ -180,53 +189,96 @@ def _evidence(models: list[ToxicityModel], texts) -> list[list[float]]:
 
 
 def fit_texts(rows: list[tuple[str | None, int]]) -> ToxicityModel:
-    """Fit on (text, label) pairs: two in three build the dictionaries, the
+    """Fit on (text, label) pairs in memory: two in three build the dictionaries, the
     others calibrate. Without labels of both kinds every text gets the share
     of toxic labels."""
     # Copies of one text weigh no more than the text.
     rows = list(dict.fromkeys(rows))
-    rest = rows[::3]
+    build, rest = [r for i, r in enumerate(rows) if i % 3], rows[::3]
     share = sum(label for _, label in rows) / max(1, len(rows))
-    models = _candidates([r for i, r in enumerate(rows) if i % 3], rest, share)
+    kinds = [[t for t, label in build if bool(label) == kind] for kind in (False, True)]
+    common, counts = (Counter(s for t in texts for s in _stems(t)) for texts in kinds)
+    toxic = _toxic_stems(counts, common, len(kinds[1]), len(kinds[0]))
+    ordinary = Counter(w for t in kinds[0] for w in _ordinary_words(t, toxic))
+    model = ToxicityModel(
+        _dictionary(toxic, TOXIC_BYTES), _dictionary({w: n for w, n in ordinary.items() if n > 1}, ORDINARY_BYTES), chances=(share,)
+    )
+    if not toxic or len({bool(label) for _, label in rest}) < 2:
+        return model
+    savings = _Savings(model.toxic, model.ordinary)
+    windows = [np.sum([_windows(savings.of(t)) for t, label in rest if bool(label) == kind], axis=0) for kind in (False, True)]
+    models = _candidates(model, *windows)
     return _calibrated(models, _evidence(models, [t for t, _ in rest]), [label for _, label in rest], share)
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS, chars: int = FIT_CHARS) -> ToxicityModel:
-    """Fit on at most ``rows`` labelled documents, as ``fit_texts`` does.
+def _texts_with(texts: DataFrame, parts) -> DataFrame:
+    """How many toxic and ordinary texts have each of the strings ``parts`` finds
+    in a text: part, toxic, ordinary."""
+
+    def count(batches):
+        for batch in batches:
+            found: tuple = (Counter(), Counter())
+            for row in batch.to_pylist():
+                found[row["toxic"]].update(parts(row["text"]))
+            both = list(found[0].keys() | found[1].keys())
+            columns = [pa.array(both, pa.string())] + [pa.array([n[p] for p in both], pa.int64()) for n in found[::-1]]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "toxic", "ordinary"])
+
+    counts = texts.select("text", "toxic").mapInArrow(count, "part string, toxic long, ordinary long")
+    return counts.groupBy("part").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+
+
+def fit(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:
+    """Fit on the whole texts of at most ``rows`` labelled documents, as ``fit_texts`` does.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (1 or 0; null
     labels are left out). The sample is the labels whose ids hash lowest, so
-    refits on the same tables agree. The first ``chars`` characters of its texts
-    are collected and build the dictionaries. Longer texts are calibrated on as
-    a whole, where they lie.
+    refits on the same tables agree. Texts are counted and measured where they
+    lie; only the dictionaries' words and a few numbers a text are collected.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     chosen = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("hash"),
-        F.coalesce(F.length("text") > chars, F.lit(False)).alias("long"),
+        "text", (F.col("toxic") != 0).cast("int").alias("toxic"), F.xxhash64("text").alias("hash")
     )
-    found = texts.withColumn("text", F.substring("text", 1, chars)).limit(rows).collect()
     # Copies of one text weigh no more than the text.
-    found = sorted({(r.hash, r.toxic): r for r in found}.values(), key=lambda r: (r.hash, r.toxic))
-    share = sum(r.toxic for r in found) / max(1, len(found))
-    rest = [r for r in found if r.hash % 3 == 0]
-    models = _candidates([(r.text, r.toxic) for r in found if r.hash % 3], [(r.text, r.toxic) for r in rest], share)
-    whole = [r for r in rest if not r.long]
-    evidence, kinds = _evidence(models, [r.text for r in whole]), [r.toxic for r in whole]
-    if len(models) > 1 and len(whole) < len(rest):
-
-        @F.pandas_udf("array<double>")
-        def measured(texts: pd.Series) -> pd.Series:
-            return pd.Series(_evidence(models, texts))
-
-        apart = texts.where(F.col("long") & (F.pmod("hash", F.lit(3)) == 0))
-        apart = {(r.hash, r.toxic): r.evidence for r in apart.select("hash", "toxic", measured("text").alias("evidence")).limit(rows).collect()}
-        for (_, label), own in sorted(apart.items()):
-            evidence.append(own)
-            kinds.append(label)
-    return _calibrated(models, evidence, kinds, share)
+    texts = texts.dropDuplicates(["hash", "toxic"]).repartition(spark.sparkContext.defaultParallelism, "hash")
+    texts = stored(texts.withColumn("apart", F.pmod("hash", F.lit(3)) == 0), "labelled")
+    sizes = {(r.apart, r.toxic): r["count"] for r in texts.groupBy("apart", "toxic").count().collect()}
+    build, rest = texts.where("not apart"), texts.where("apart")
+    share = sum(n for (_, toxic), n in sizes.items() if toxic) / max(1, sum(sizes.values()))
+    n_toxic, n_ordinary = sizes.get((False, 1), 0), sizes.get((False, 0), 0)
+    enough = (F.col("toxic") >= max(FEWEST_TEXTS, LEAST_SHARE * n_toxic)) & (
+        F.col("toxic") * max(1, n_ordinary) > CONTRAST * n_toxic * F.col("ordinary")
+    )
+    stems = _texts_with(build, _stems).where(enough).collect()
+    toxic = _toxic_stems({r.part: r.toxic for r in stems}, {r.part: r.ordinary for r in stems}, n_toxic, n_ordinary)
+    words = _texts_with(build.where("toxic = 0"), lambda text: _ordinary_words(text, toxic)).where("ordinary > 1")
+    # A word takes three bytes or more of a dictionary.
+    words = words.orderBy(F.desc("ordinary"), "part").limit(ORDINARY_BYTES // 3).collect()
+    model = ToxicityModel(
+        _dictionary(toxic, TOXIC_BYTES), _dictionary({r.part: r.ordinary for r in words}, ORDINARY_BYTES), chances=(share,)
+    )
+    if not toxic or not (sizes.get((True, 0)) and sizes.get((True, 1))):
+        return model
+
+    @F.pandas_udf("array<long>")
+    def windows(texts: pd.Series) -> pd.Series:
+        savings = _savings(model)
+        return pd.Series([_windows(savings.of(t)) for t in texts])
+
+    sums = [F.sum(F.get("windows", F.lit(at))) for at in range(len(LEAST_SAVINGS) + 1)]
+    found = {r[0]: r[1:] for r in rest.select("toxic", windows("text").alias("windows")).groupBy("toxic").agg(*sums).collect()}
+    models = _candidates(model, found[0], found[1])
+
+    @F.pandas_udf("array<double>")
+    def measured(texts: pd.Series) -> pd.Series:
+        return pd.Series(_evidence(models, texts))
+
+    seen = sorted(rest.select("hash", "toxic", measured("text").alias("evidence")).collect())
+    return _calibrated(models, [r.evidence for r in seen], [r.toxic for r in seen], share)
 
 
 @lru_cache(maxsize=2)

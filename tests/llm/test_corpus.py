@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from revlens.llm import mixing, neighbours, paragraph_sketch, toxicity
+from revlens.llm import line_dedup, mixing, neighbours, paragraph_sketch, toxicity
 
 
 def labelled(count, seed):
@@ -53,10 +53,33 @@ def test_toxicity_of_long_texts(spark):
     passage = plain[:20_000] + ["zwockel", "is", "quimbus", "flarnog"] * 10 + plain[20_000:]
     long = spark.createDataFrame([(1, " ".join(some)), (2, " ".join(passage))], docs.schema)
     assert len(some[::4000]) > 6
-    # With the second limit every labelled text is longer than what is collected of it.
-    for chars in (toxicity.FIT_CHARS, 150):
-        score = {r.doc_id: r.toxicity for r in toxicity.score(long.union(docs), toxicity.fit(docs, labels, chars=chars)).where("doc_id in (1, 2) and length(text) > 10000").collect()}
-        assert score[1] < 0.1 and score[2] > 0.9
+    score = {r.doc_id: r.toxicity for r in toxicity.score(long.union(docs), toxicity.fit(docs, labels)).where("doc_id in (1, 2) and length(text) > 10000").collect()}
+    assert score[1] < 0.1 and score[2] > 0.9
+    # Toxic words count wherever they stand in a labelled text.
+    late = docs.withColumn("text", F.concat(F.lit("anders " * 5_000), "text"))
+    assert all(word in toxicity.fit(late, labels).toxic for word in (b"zwockel", b"quimbus"))
+
+
+def test_fits_in_memory_and_in_tables_agree(spark):
+    rows = labelled(900, 5)
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    apart = {r.doc_id for r in docs.where("pmod(xxhash64(text), 3) = 0").collect()}
+    rest, build = ([r[1:] for r in rows if (r[0] in apart) == kind] for kind in (True, False))
+    # The fit in memory calibrates on every third pair.
+    dealt = [pair for i, own in enumerate(rest) for pair in (own, *build[2 * i : 2 * i + 2])][: 3 * (len(build) // 2)]
+    there, here = toxicity.fit(docs, labels), toxicity.fit_texts(dealt)
+    assert set(there.toxic.split()) & set(here.toxic.split()) >= {b"zwockel", b"quimbus"}
+    assert there.saving == here.saving and abs(there.gain - here.gain) < 0.5
+
+
+def test_helper_columns_of_the_caller_return(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", "p", 7, 8), (2, "c", "y", "q", 9, 10)], "doc_id long, text string, source string, _set string, _id int, _last int")
+    mixed = mixing.mix(docs, mixing.word_count(F.col("text")), F.array("source"))
+    cut = line_dedup.drop_repeated_passages(docs)
+    for out in (mixed, cut):
+        assert set(docs.columns) <= set(out.columns) and not any(c.startswith("__") for c in out.columns)
+        assert sorted(map(tuple, out.select(*docs.columns).collect())) == sorted(map(tuple, docs.collect()))
 
 
 def test_toxicity_without_both_labels():
