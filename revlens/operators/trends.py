@@ -48,9 +48,12 @@ def category_sentiment_correlation(scored: DataFrame, score: str = "score") -> D
     series = stored(dated.groupBy("product_category", month).agg(F.avg(score).alias("value")), "monthly_sentiment")
     a, b = (series.select("month", F.col("product_category").alias(f"category_{s}"), F.col("value").alias(s)) for s in "ab")
     varies = lambda c: F.max(c) - F.min(c) >= EQUAL
+    # Spark computes every aggregate before it tests a condition, and its own
+    # correlation divides by zero when a side is constant; here the division waits.
+    correlation = F.covar_pop("a", "b") / (F.stddev_pop("a") * F.stddev_pop("b"))
     return (
         a.join(b, "month").where("category_a < category_b").groupBy("category_a", "category_b")
-        .agg(F.count("*").alias("shared_months"), F.when((F.count("*") >= 3) & varies("a") & varies("b"), F.corr("a", "b")).alias("r"))
+        .agg(F.count("*").alias("shared_months"), F.when((F.count("*") >= 3) & varies("a") & varies("b"), correlation).alias("r"))
         .select("category_a", "category_b", "shared_months", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r")).alias("_r"), "r")
         .select("category_a", "category_b", "shared_months", F.when(F.col("r").isNotNull(), F.col("_r")).alias("correlation"))
     )

@@ -277,3 +277,16 @@ def test_listed_scan_and_valid_rows_pass_unchanged(spark, odd):
     assert valid.count() + quarantine_invalid_reviews(landed).count() == landed.count()
     key = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
     assert key(valid.exceptAll(landed)) == []
+
+
+def test_categories_that_never_vary_have_no_correlation(spark):
+    import datetime as dt
+
+    from revlens.operators.trends import category_sentiment_correlation
+
+    scores = {"flat": [0.5, 0.5, 0.5], "level": [0.25, 0.25, 0.25], "up": [0.0, 0.5, 1.0], "down": [0.9, 0.5, 0.1]}
+    rows = [(c, dt.date(2020, m + 1, 3), s) for c, values in scores.items() for m, s in enumerate(values)]
+    df = spark.createDataFrame(rows, "product_category string, review_date date, score double")
+    got = {(r.category_a, r.category_b): (r.shared_months, r.correlation) for r in category_sentiment_correlation(df).collect()}
+    assert got.pop(("down", "up")) == (3, pytest.approx(-1.0))
+    assert got == {p: (3, None) for p in [("down", "flat"), ("down", "level"), ("flat", "level"), ("flat", "up"), ("level", "up")]}
