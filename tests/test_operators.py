@@ -290,3 +290,12 @@ def test_categories_that_never_vary_have_no_correlation(spark):
     got = {(r.category_a, r.category_b): (r.shared_months, r.correlation) for r in category_sentiment_correlation(df).collect()}
     assert got.pop(("down", "up")) == (3, pytest.approx(-1.0))
     assert got == {p: (3, None) for p in [("down", "flat"), ("down", "level"), ("flat", "level"), ("flat", "up"), ("level", "up")]}
+
+
+def test_words_end_at_the_white_space_python_knows(spark):
+    from revlens.functions.text import word_count
+
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["x".join(points[at : at + 4096]) for at in range(0, len(points), 4096)]
+    df = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    assert [r.words for r in df.orderBy("n").select(word_count("text").alias("words")).collect()] == [len(t.split()) for t in texts]
