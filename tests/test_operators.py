@@ -292,6 +292,14 @@ def test_categories_that_never_vary_have_no_correlation(spark):
     assert got == {p: (3, None) for p in [("down", "flat"), ("down", "level"), ("flat", "level"), ("flat", "up"), ("level", "up")]}
 
 
+def test_training_rows_fill_the_cores_in_few_partitions(spark):
+    from revlens.operators.model import sized_for_training
+
+    sized = sized_for_training(spark.range(0, 240_000, 1, 7).toDF("n"))
+    assert sized.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    sized.unpersist()
+
+
 def test_words_end_at_the_white_space_python_knows(spark):
     from revlens.functions.text import word_count
 
