@@ -158,8 +158,13 @@ def test_unpenalized_fit_has_zero_loss_gradient(spark):
     assert np.max(np.abs(grad)) < 1e-4
 
 
-def test_grid_search_facts(spark, small):
+def test_grid_search_facts(spark, small, monkeypatch):
+    from pyspark.ml.feature import StringIndexer
+
+    fits, fit = [], StringIndexer._fit
+    monkeypatch.setattr(StringIndexer, "_fit", lambda self, df: fits.append(1) or fit(self, df))
     grid = {(r.reg_param, r.elastic_net_param): r for r in modeling.tune_review_classifier(spark, small).collect()}
+    assert len(fits) <= 4, "feature stages are fitted once for each of three folds, and for the best model"
     assert len(grid) == 12
     assert sum(r.is_best for r in grid.values()) == 1
     for reg in (0.6, 0.8, 1.0):
