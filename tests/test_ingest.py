@@ -129,6 +129,9 @@ def test_feature_statistics_equal_a_full_refit(spark, sf001):
     assert all((r.row_count, r.value) == (expected[k][0], pytest.approx(expected[k][1])) for k, r in rows.items())
     before = {r.product_category: r.review_count for r in features.category_index(old).collect()}
     assert all(r.new_count == r.row_count - before.get(r.item, 0) for r in rows.values() if r.stage == "category")
+    # Later tests read the plan of the same cleaned rows.
+    everything.unpersist()
+    old.unpersist()
 
 
 def test_lines_wait_for_their_header(spark, sf001, tmp_path):
