@@ -82,7 +82,9 @@ def test_new_rows_meet_the_partitions_of_their_files_only(spark, dropped):
     assert "dynamicpruning" in text and "review_body" not in text.split("ReadSchema: ")[1].split("\n")[0]
 
 
-def test_saved_models_follow_the_landed_reviews(spark, sf001, tmp_path):
+def test_saved_models_follow_the_landed_reviews(spark, sf001, tmp_path, monkeypatch):
+    hashed, hash_text = [], modeling.ops.hash_text
+    monkeypatch.setattr(modeling.ops, "hash_text", lambda data: hashed.append(data) or hash_text(data))
     root = str(tmp_path)
     landed = tables.landed_reviews(spark, sf001)
     for name in ("sentiment_lexicon", "landing_lines"):
@@ -93,6 +95,7 @@ def test_saved_models_follow_the_landed_reviews(spark, sf001, tmp_path):
     stored = ingest.ingest_dropped_files(spark, root)
     assert report.train_rows + report.test_rows == stored.count() > first
     assert 0 < report.new_train_rows < report.train_rows
+    assert sum(data.count() for data in hashed) == stored.count(), "each review's text is hashed once for both models"
     assert report.promoted == (report.candidate_auc > report.saved_auc)
     assert len(modeling.model_log(spark, root, "review_classifier").entries()) == 1 + report.promoted
     # The job compares with the same saved model when it runs again.
