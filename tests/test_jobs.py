@@ -159,12 +159,17 @@ def test_unpenalized_fit_has_zero_loss_gradient(spark):
 
 
 def test_grid_search_facts(spark, small, monkeypatch):
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StringIndexer
 
+    models, fit_model = [], LogisticRegression._fit
+    monkeypatch.setattr(LogisticRegression, "_fit", lambda self, df: models.append(1) or fit_model(self, df))
     fits, fit = [], StringIndexer._fit
     monkeypatch.setattr(StringIndexer, "_fit", lambda self, df: fits.append(1) or fit(self, df))
     grid = {(r.reg_param, r.elastic_net_param): r for r in modeling.tune_review_classifier(spark, small).collect()}
     assert len(fits) <= 4, "feature stages are fitted once for each of three folds, and for the best model"
+    assert len(models) == 3 * 11 + 1, "the two configurations without a penalty are one model"
+    assert grid[(0.0, 0.0)].mean_auc == grid[(0.0, 1.0)].mean_auc
     assert len(grid) == 12
     assert sum(r.is_best for r in grid.values()) == 1
     for reg in (0.6, 0.8, 1.0):
