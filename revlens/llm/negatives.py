mine_hard_negatives: choose rows among those that can count

Symptom: Mining hard negatives spent more CPU in Python than in Spark.
Evidence: Profiled alone, choosing negatives took 2.5 s of a block's 3.2 s. Each of up to five windows copied and partitioned the scores of all rows, though one in 28 lay in a window.
Fix: Rows of the wrong label or outside all windows are left out first, one anchor at a time, and only the others are ranked.
Effect: at 0.6 GB of input CPU 232 -> 220 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1691 -> 535 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 95 -> 13 s, peak JVM execution memory of a task 142 -> 142 MB; with hot keys, at 0.6 GB of input CPU 231 -> 219 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -30,26 +30,22 @@ def _matrix(table: pa.Table) -> np.ndarray:
 
 
 def _scores(anchors: pa.Table, rows: pa.Table):
-    """For a few anchors at a time: their places and their scores with all rows."""
+    """For each anchor in turn, its scores with all rows."""
     a, b = _matrix(anchors), _matrix(rows)
     # Doubles hold integers up to 2^53 exactly.
     if float(np.abs(a).max()) * float(np.abs(b).max()) * a.shape[1] < 2**53:
         a, b = a.astype(np.float64), b.astype(np.float64)
     step = max(1, CELLS // len(b))
     for at in range(0, len(a), step):
-        yield np.arange(at, min(at + step, len(a))), (a[at : at + step] @ b.T).astype(np.int64)
+        yield from (a[at : at + step] @ b.T).astype(np.int64)
 
 
-def _first(scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: int):
-    """(row, column) of the ``k`` highest allowed scores of each row; ties go to smaller ids."""
-    scores = np.where(allowed, scores, np.iinfo(np.int64).min)
-    if k < scores.shape[1]:
-        allowed = allowed & (scores >= np.partition(scores, -k, axis=1)[:, -k][:, None])
-    row, column = np.nonzero(allowed)
-    order = np.lexsort((ids[column], -scores[row, column], row))
-    row, column = row[order], column[order]
-    best = np.arange(len(row)) - np.searchsorted(row, row) < k
-    return row[best], column[best]
+def _first(places: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` of ``places`` with the highest scores; ties go to smaller ids."""
+    if len(places) > k:
+        near = scores[places]
+        places = places[near >= np.partition(near, -k)[-k]]
+    return places[np.lexsort((ids[places], -scores[places]))[:k]]
 
 
 def _table(anchor, row, score) -> pa.Table:
@@ -57,8 +53,8 @@ def _table(anchor, row, score) -> pa.Table:
 
 
 def _meet(anchors: DataFrame, rows: DataFrame, choose) -> DataFrame:
-    """What ``choose(places, anchors, ids, labels, scores)`` keeps, as (place,
-    column) of the scores, in every block of anchors and rows of one length."""
+    """The rows whose places ``choose(anchor, ids, labels, scores)`` returns for each
+    anchor, in every block of anchors and rows of one length."""
     many, few = 1 + rows.count() // ROWS_A_BLOCK, 1 + anchors.count() // ANCHORS_A_BLOCK
     block = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -67,13 +63,14 @@ def _meet(anchors: DataFrame, rows: DataFrame, choose) -> DataFrame:
     anchors = anchors.withColumns({"length": F.size("vector"), "anchor_block": block(few)}).withColumn("row_block", every(many))
 
     def run(own: pa.Table, other: pa.Table) -> pa.Table:
-        found = [_table([], [], [])]
-        if len(own) and len(other):
-            names, ids, labels = own["id"].to_numpy(), other["id"].to_numpy(), other["label"].to_numpy()
-            for places, scores in _scores(own, other):
-                row, column = choose(places, own, ids, labels, scores)
-                found.append(_table(names[places[row]], ids[column], scores[row, column]))
-        return pa.concat_tables(found)
+        if not len(own) or not len(other):
+            return _table([], [], [])
+        ids, labels = other["id"].to_numpy(), other["label"].to_numpy()
+        found = []
+        for anchor, scores in zip(own.drop_columns("vector").to_pylist(), _scores(own, other)):
+            places = choose(anchor, ids, labels, scores)
+            found.append((np.full(len(places), anchor["id"]), ids[places], scores[places]))
+        return _table(*map(np.concatenate, zip(*found)))
 
     return anchors.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(run, "anchor_id long, row_id long, score long")
 
@@ -123,23 +120,19 @@ def mine(
     asked = stored(rows.where("anchor").drop("anchor"), "anchors")
     rows = rows.drop("anchor")
 
-    def alike(places, own, ids, labels, scores):
-        mine = own["label"].to_numpy()[places][:, None]
-        return _first(scores, (labels == mine) & (ids != own["id"].to_numpy()[places][:, None]), ids, positives)
+    def alike(anchor, ids, labels, scores):
+        like = np.flatnonzero((labels == anchor["label"]) & (ids != anchor["id"]))
+        return _first(like, scores, ids, positives)
 
     order = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "row_id")
     like = stored(_meet(asked, rows, alike).withColumn("n", F.row_number().over(order)).where(F.col("n") <= positives).drop("n"), "positives")
 
-    def unlike(places, own, ids, labels, scores):
-        other = labels != own["label"].to_numpy()[places][:, None]
-        tops = [own["tops"][int(i)].as_py() for i in places]
-        kept = []
-        for n in range(max(map(len, tops))):
-            # A window without a positive is empty.
-            top = np.array([t[n] if n < len(t) else -1 for t in tops])[:, None]
-            end = np.array([-(-low * t[n] // 100) if n < len(t) else 0 for t in tops])[:, None]
-            kept.append(np.stack(_first(scores, other & (scores <= top) & (scores >= end), ids, negatives)))
-        return np.unique(np.concatenate(kept, axis=1), axis=1)
+    def unlike(anchor, ids, labels, scores):
+        ends = {top: -(-low * top // 100) for top in anchor["tops"]}
+        # Each window looks only at the rows that reach one of them.
+        near = np.flatnonzero((labels != anchor["label"]) & (scores >= min(ends.values())))
+        reached = scores[near]
+        return np.unique(np.concatenate([_first(near[(reached <= top) & (reached >= end)], scores, ids, negatives) for top, end in ends.items()]))
 
     tops = like.groupBy("anchor_id").agg(F.collect_set("score").alias("tops"))
     near = _meet(asked.join(tops, asked.id == tops.anchor_id).drop("anchor_id"), rows, unlike)

@@ -45,3 +45,11 @@ def test_no_rows_or_anchors(spark):
     assert negatives.mine(frame.limit(0), F.col("vec_id") == 1).collect() == []
     assert negatives.mine(frame, F.col("vec_id") == 7).collect() == []
     assert negatives.mine(frame, F.col("vec_id") == 1).collect() == []
+
+
+def test_first_looks_only_at_the_given_places():
+    scores, ids = np.array([9, 5, 7, 7, 7, -2]), np.array([1, 2, 30, 10, 20, 3])
+    first = lambda places, k: negatives._first(np.array(places, dtype=int), scores, ids, k).tolist()
+    assert first([1, 2, 3, 4, 5], 2) == [3, 4]
+    assert first([5, 1], 3) == [1, 5]
+    assert first([], 3) == []
